@@ -213,3 +213,22 @@ def approx_fill_latency(fills: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n"),
                  _quantiles(F.col("latency"), [0.5, 0.99]).alias("q"))
             .select("order_type", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p99")))
+
+
+# Reference SQL (DuckDB) for the feed-only analysis, used by the tests.
+LATE_ROWS_PER_POLL_DAY_SQL = """
+WITH d AS (
+  SELECT CAST(timezone('UTC', polled_at) AS DATE) AS day,
+         epoch_us(polled_at) - epoch_us(coalesce(filled_at, created_at)) AS us
+  FROM order_feed)
+SELECT day, count(*) AS rows,
+       count(*) FILTER (WHERE us > 86400000000) AS late_rows,
+       CAST(floor(max(us) / 1000000) AS BIGINT) AS max_delay_seconds
+FROM d GROUP BY day
+"""
+
+HOURLY_STATUS_COUNTS_SQL = """
+SELECT date_trunc('hour', timezone('UTC', polled_at)) AS window_start, status,
+       count(*) AS rows
+FROM order_feed GROUP BY ALL
+"""

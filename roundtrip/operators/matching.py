@@ -37,14 +37,14 @@ Stop allocation
     quantity as capacity; stops, ordered by creation time, go whole to the
     head trade and use up its capacity; a trade leaves the queue once its
     capacity is used up, and any overshoot is discarded. The overshoot makes
-    this a renewal process rather than a prefix sum, so it runs as a
-    cogrouped pandas step per (account, symbol) over narrow rows.
+    this a renewal process rather than a prefix sum, so it runs as one
+    streaming pass over narrow rows sorted by (account, symbol): only the
+    current symbol's trade queue is held in memory, never its stops.
 """
 
 from __future__ import annotations
 
-import bisect
-import itertools
+from typing import Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -289,48 +289,40 @@ _ALLOC_SCHEMA = StructType([
 _UNITS = 10 ** 9
 
 
-def _allocate_group(caps: pd.DataFrame, stops: pd.DataFrame) -> pd.DataFrame:
-    """Allocate one (account, symbol): ``caps`` (trade_id, units), ``stops``
-    (account_number, id, has_time, t, units), both unsorted.
+def _allocate_sorted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Allocate stops over rows sorted by (account, symbol, kind, order).
 
-    Quantities are exact integers. With non-negative stops the head trade
-    fills up at the first stop whose cumulative quantity reaches the
-    quantity used before the trade plus its capacity, found by bisection;
-    otherwise stops are walked one by one.
+    Per key the capacities (kind 0, by trade id) arrive before the stops
+    (kind 1, by creation time then id), so a single pass keeps only the
+    current key's trade queue in memory while stops stream through; rows
+    never have to be gathered per key.
     """
-    if stops.empty:
-        return pd.DataFrame({ACCT: pd.Series([], dtype="object"),
-                             "id": pd.Series([], dtype="object"),
-                             "trade_id": pd.Series([], dtype="object")})
-    stops = stops.sort_values(["has_time", "t", "id"], kind="mergesort")
-    caps = caps.sort_values("trade_id", kind="mergesort")
-    trades = [int(v) for v in caps["trade_id"]]
-    capacity = [int(v) for v in caps["units"]]
-    need = [int(v) for v in stops["units"]]
-    out: list[int | None] = [None] * len(need)
-    if need and min(need) >= 0:
-        cum = list(itertools.accumulate(need))
-        start = 0
-        for trade, cap in zip(trades, capacity):
-            if start >= len(need):
-                break
-            target = (cum[start - 1] if start else 0) + cap
-            end = min(bisect.bisect_left(cum, target, lo=start), len(need) - 1)
-            out[start:end + 1] = [trade] * (end + 1 - start)
-            start = end + 1
-    else:
-        head = 0
-        remaining = capacity[0] if capacity else 0
-        for i, q in enumerate(need):
-            if head >= len(trades):
-                break
-            out[i] = trades[head]
-            remaining -= q
-            if remaining <= 0:
+    key = None
+    queue: list[list[int]] = []
+    head = 0
+    for batch in batches:
+        accts, ids, trades = [], [], []
+        for acct, symbol, kind, trade_id, units, stop_id in zip(
+                batch[ACCT], batch["symbol"], batch["kind"], batch["trade_id"],
+                batch["units"], batch["id"]):
+            if (acct, symbol) != key:
+                key, queue, head = (acct, symbol), [], 0
+            if kind == 0:
+                queue.append([int(trade_id), int(units)])
+                continue
+            accts.append(acct)
+            ids.append(stop_id)
+            if head >= len(queue):
+                trades.append(None)
+                continue
+            entry = queue[head]
+            trades.append(entry[0])
+            entry[1] -= int(units)
+            if entry[1] <= 0:
                 head += 1
-                remaining = capacity[head] if head < len(trades) else 0
-    return pd.DataFrame({ACCT: stops[ACCT].to_numpy(), "id": stops["id"].to_numpy(),
-                         "trade_id": pd.Series(out, dtype="object")})
+        yield pd.DataFrame({ACCT: pd.Series(accts, dtype="object"),
+                            "id": pd.Series(ids, dtype="object"),
+                            "trade_id": pd.Series(trades, dtype="object")})
 
 
 def _units(c: Column) -> Column:
@@ -338,23 +330,26 @@ def _units(c: Column) -> Column:
 
 
 def allocate_stops(stops: DataFrame, capacity: DataFrame) -> DataFrame:
-    """Trade of each stop (null when no capacity is left), per account and id."""
-    # Fresh key names keep the two sides of the cogroup apart, as both
-    # derive from the same order stream.
-    caps = capacity.select(F.col(ACCT).alias("cap_account"), F.col("symbol").alias("cap_symbol"),
-                           "trade_id", _units(F.col("entry_qty")).alias("units"))
+    """Trade of each stop (null when no capacity is left), per account and id.
+
+    Capacities and stops are unioned into one narrow frame, hash-partitioned
+    by (account, symbol) and sorted within partitions, then allocated in one
+    streaming pass per partition.
+    """
+    caps = capacity.select(
+        ACCT, "symbol", F.lit(0).alias("kind"), F.lit(True).alias("has_time"),
+        F.lit(0).cast("long").alias("t"), F.col("trade_id").cast("long").alias("trade_id"),
+        _units(F.col("entry_qty")).alias("units"), F.lit(None).cast("string").alias("id"))
     narrow = stops.select(
-        ACCT, "symbol", "id",
+        ACCT, "symbol", F.lit(1).alias("kind"),
         F.col("created_at").isNotNull().alias("has_time"),
         F.coalesce(F.unix_micros("created_at"), F.lit(0)).alias("t"),
-        _units(F.col("qty")).alias("units"))
-
-    def run(caps_pdf: pd.DataFrame, stops_pdf: pd.DataFrame) -> pd.DataFrame:
-        return _allocate_group(caps_pdf, stops_pdf)
-
-    return (caps.groupBy("cap_account", "cap_symbol")
-            .cogroup(narrow.groupBy(ACCT, "symbol"))
-            .applyInPandas(run, schema=_ALLOC_SCHEMA))
+        F.lit(None).cast("long").alias("trade_id"),
+        _units(F.col("qty")).alias("units"), "id")
+    rows = (caps.unionByName(narrow)
+            .repartition(ACCT, "symbol")
+            .sortWithinPartitions(ACCT, "symbol", "kind", "trade_id", "has_time", "t", "id"))
+    return rows.mapInPandas(_allocate_sorted, schema=_ALLOC_SCHEMA)
 
 
 def allocated_stops(stops: DataFrame, capacity: DataFrame) -> DataFrame:

@@ -130,7 +130,7 @@ class TradeBook:
 
     @cached_property
     def allocated(self) -> DataFrame:
-        return mt.allocated_stops(self.stops, self.capacity)
+        return self._cut(mt.allocated_stops(self.stops, self.capacity))
 
     @cached_property
     def executions(self) -> DataFrame:

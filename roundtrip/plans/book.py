@@ -28,6 +28,28 @@ from roundtrip.sources import load_table, order_stream, read_account_feed
 DEFAULT_FROM_DATE = dt.date(2026, 2, 26)
 
 
+INPUTS = ("order_feed", "order_messages", "account_feed", "accounts")
+_SHARED: dict[tuple, "TradeBook"] = {}
+
+
+def _fingerprint(spark: SparkSession, data_dir: str) -> tuple:
+    """(path, size, modification time) of every input file."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    out = []
+    for name in INPUTS:
+        path = jvm.org.apache.hadoop.fs.Path(f"{data_dir.rstrip('/')}/{name}.parquet")
+        fs = path.getFileSystem(conf)
+        if not fs.exists(path):
+            out.append((name, None))
+            continue
+        status = fs.getFileStatus(path)
+        files = fs.listStatus(path) if status.isDirectory() else [status]
+        out.append((name, tuple(sorted((f.getPath().getName(), f.getLen(),
+                                        f.getModificationTime()) for f in files))))
+    return tuple(out)
+
+
 class TradeBook:
     """Derived tables for one order stream and one account feed.
 
@@ -46,6 +68,25 @@ class TradeBook:
         self.from_date = fl.as_date(from_date)
         self.checkpoint = checkpoint
 
+    @classmethod
+    def shared(cls, spark: SparkSession, data_dir: str,
+               from_date: str | dt.date = DEFAULT_FROM_DATE,
+               polled_before: dt.datetime | None = None) -> "TradeBook":
+        """The book over ``data_dir`` built once per session and input state.
+
+        Its materialised stages (selected fills, positions, matched fills,
+        allocated stops) are then shared by every job over the same inputs,
+        as stored models are. The key includes the size and modification
+        time of every input file, so changed inputs get a new book.
+        """
+        key = (id(spark), data_dir.rstrip("/"), fl.as_date(from_date), polled_before,
+               _fingerprint(spark, data_dir))
+        book = _SHARED.get(key)
+        if book is None:
+            book = cls.from_folder(spark, data_dir, from_date, polled_before)
+            _SHARED[key] = book
+        return book
+
     @classmethod
     def from_folder(cls, spark: SparkSession, data_dir: str,
                     from_date: str | dt.date = DEFAULT_FROM_DATE,

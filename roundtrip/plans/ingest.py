@@ -79,7 +79,7 @@ def _rejected_fills(book: TradeBook) -> DataFrame:
 
 
 def ingest_batch(spark: SparkSession, feeds: Feeds, store: Store,
-                 from_date=DEFAULT_FROM_DATE) -> DataFrame:
+                 from_date=DEFAULT_FROM_DATE, book: TradeBook | None = None) -> DataFrame:
     """One load of all sources into ``store``; returns new and total rows.
 
     The accounts table starts as the given registry; accounts seen in the
@@ -87,7 +87,7 @@ def ingest_batch(spark: SparkSession, feeds: Feeds, store: Store,
     and type. Snapshots keep the first observation of each account and day.
     Executions and stop orders are the matched fills and allocated stops.
     """
-    book = feeds.book(from_date)
+    book = book or feeds.book(from_date)
 
     # Quarantine and rejects are kept, keyed so that a replay adds nothing.
     insert_if_absent(spark, store.path("quarantine"),
@@ -133,8 +133,8 @@ def _exists(spark: SparkSession, store: Store, name: str) -> bool:
 
 
 def two_loads(spark: SparkSession, feeds: Feeds, store: Store, table: str,
-              as_of: dt.datetime = DEFAULT_AS_OF,
-              from_date=DEFAULT_FROM_DATE) -> tuple[DataFrame, list[int]]:
+              as_of: dt.datetime = DEFAULT_AS_OF, from_date=DEFAULT_FROM_DATE,
+              books: tuple[TradeBook, TradeBook] | None = None) -> tuple[DataFrame, list[int]]:
     """Load ``table`` from rows polled before ``as_of``, then from all rows.
 
     The second load inserts only keys not stored by the first, so stored
@@ -142,8 +142,8 @@ def two_loads(spark: SparkSession, feeds: Feeds, store: Store, table: str,
     """
     schema, key = TABLES[table]
     counts = []
-    for load in (feeds.polled_before(as_of), feeds):
-        book = load.book(from_date)
+    books = books or (feeds.polled_before(as_of).book(from_date), feeds.book(from_date))
+    for book in books:
         rows = book.executions if table == "executions" else book.stop_orders
         counts.append(insert_if_absent(spark, store.path(table), rows, key, schema))
     return store.read(spark, table), counts
@@ -154,16 +154,26 @@ def two_loads(spark: SparkSession, feeds: Feeds, store: Store, table: str,
 def ingest_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the landed tables of ``data_dir`` into a new store."""
     return ingest_batch(spark, Feeds.from_folder(spark, data_dir),
-                        Store(fresh_dir(spark, "store")))
+                        Store(fresh_dir(spark, "store")),
+                        book=TradeBook.shared(spark, data_dir))
+
+
+def shared_loads(spark: SparkSession, data_dir: str,
+                 as_of: dt.datetime = DEFAULT_AS_OF) -> tuple[TradeBook, TradeBook]:
+    """Books of a load at ``as_of`` and of a load over all rows."""
+    return (TradeBook.shared(spark, data_dir, polled_before=as_of),
+            TradeBook.shared(spark, data_dir))
 
 
 def append_executions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     table, _ = two_loads(spark, Feeds.from_folder(spark, data_dir),
-                         Store(fresh_dir(spark, "store")), "executions")
+                         Store(fresh_dir(spark, "store")), "executions",
+                         books=shared_loads(spark, data_dir))
     return table
 
 
 def append_stop_orders_job(spark: SparkSession, data_dir: str) -> DataFrame:
     table, _ = two_loads(spark, Feeds.from_folder(spark, data_dir),
-                         Store(fresh_dir(spark, "store")), "stop_orders")
+                         Store(fresh_dir(spark, "store")), "stop_orders",
+                         books=shared_loads(spark, data_dir))
     return table

@@ -25,7 +25,7 @@ from roundtrip.sources import (
 
 
 def _book(spark: SparkSession, data_dir: str) -> TradeBook:
-    return TradeBook.from_folder(spark, data_dir)
+    return TradeBook.shared(spark, data_dir)
 
 
 # ------------------------------------------------------------------ sources

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from roundtrip.operators import ledger as lg
 from roundtrip.operators import metrics as me
 from roundtrip.operators import reports as rp
+from roundtrip.plans.book import TradeBook
 from roundtrip.plans.ingest import Feeds, Store, ingest_batch
 from roundtrip.schemas import BUILD_REPORT
 from roundtrip.session import fresh_dir
@@ -66,5 +67,6 @@ def build_models(spark: SparkSession, store: Store) -> DataFrame:
 
 def build_models_job(spark: SparkSession, data_dir: str) -> DataFrame:
     store = Store(fresh_dir(spark, "models"))
-    ingest_batch(spark, Feeds.from_folder(spark, data_dir), store)
+    ingest_batch(spark, Feeds.from_folder(spark, data_dir), store,
+                 book=TradeBook.shared(spark, data_dir))
     return build_models(spark, store)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roundtrip.plans.book import DEFAULT_FROM_DATE, TradeBook
-from roundtrip.plans.ingest import DEFAULT_AS_OF, Feeds, Store, two_loads
+from roundtrip.plans.ingest import DEFAULT_AS_OF, Feeds, Store, shared_loads, two_loads
 from roundtrip.schemas import EXECUTIONS
 from roundtrip.session import fresh_dir
 from roundtrip.sources import order_stream, read_account_feed
@@ -77,16 +77,17 @@ def restate_late_orders(spark: SparkSession, feeds: Feeds,
 
 
 def page_drift(spark: SparkSession, feeds: Feeds, store: Store,
-               as_of: dt.datetime = DEFAULT_AS_OF,
-               from_date=DEFAULT_FROM_DATE) -> DataFrame:
+               as_of: dt.datetime = DEFAULT_AS_OF, from_date=DEFAULT_FROM_DATE,
+               books: tuple[TradeBook, TradeBook] | None = None) -> DataFrame:
     """Stored executions whose frozen trade id differs from full-history matching.
 
     Stored rows come from two loads (before ``as_of``, then all rows, each
     inserting only unseen executions), as an insert-only poller writes them;
     the full-history ids come from matching all rows at once.
     """
-    stored, _ = two_loads(spark, feeds, store, "executions", as_of, from_date)
-    full = feeds.book(from_date).executions.select(
+    books = books or (feeds.polled_before(as_of).book(from_date), feeds.book(from_date))
+    stored, _ = two_loads(spark, feeds, store, "executions", as_of, from_date, books)
+    full = books[1].executions.select(
         ACCT, "execution_id", F.col("trade_id").alias("full_trade_id"))
     return (stored.select(ACCT, "execution_id", "symbol",
                           F.col("trade_id").alias("stored_trade_id"))
@@ -104,7 +105,7 @@ def restate_late_orders_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def broker_page_drift_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return page_drift(spark, Feeds.from_folder(spark, data_dir),
-                      Store(fresh_dir(spark, "drift")))
+                      Store(fresh_dir(spark, "drift")), books=shared_loads(spark, data_dir))
 
 
 __all__ = ["EXECUTIONS", "late_accounts", "page_drift", "restate_executions",

@@ -63,14 +63,16 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
 
 
 def cut_lineage(df, enabled: bool = True):
-    """Materialise ``df`` with a reliable checkpoint when ``enabled``.
+    """Materialise ``df`` as a parquet table in the shared checkpoint folder.
 
     Used for stages that feed several branches or loops: the rows are
-    written once to ``spark.checkpoint.dir`` and later plans start from
-    them, so they are neither recomputed per branch nor lost with an
-    executor.
+    computed once, written columnar below ``spark.checkpoint.dir`` and read
+    back, so later plans start from them, are not recomputed per branch and
+    survive the loss of an executor.
     """
     if not enabled:
         return df
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = fresh_dir(spark, "stage")
+    df.write.parquet(path)
+    return spark.read.parquet(path)

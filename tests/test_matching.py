@@ -145,9 +145,11 @@ def test_many_days_and_chains(spark):
     check_against_brute(spark, rows)
 
 
-def test_whole_history_matches_rules(spark):
-    """Every account of the small scale, whole history, against the rules."""
-    d = sf_dir("sf0.01")
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_whole_history_matches_rules(spark, folder):
+    """Every account, whole history, against the rules (the odd tables carry
+    fills without a fill time and order ids shared by accounts)."""
+    d = sf_dir(folder)
     book = TradeBook(order_stream(load_table(spark, d, "order_feed"),
                                   load_table(spark, d, "order_messages")),
                      from_date="2025-01-01", checkpoint=True)

@@ -6,14 +6,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+_MICROS_PER_DAY = 86_400_000_000
+
+
 def utc_date(ts: Column) -> Column:
-    """Calendar date of a timestamp in the session zone (UTC for all jobs)."""
-    return F.to_date(ts)
+    """UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / _MICROS_PER_DAY).cast("int"))
 
 
 def month_label(ts: Column) -> Column:
-    """``yyyyMM`` label, e.g. ``202603``."""
-    return F.date_format(ts, "yyyyMM")
+    """``yyyyMM`` label of the UTC date, e.g. ``202603``."""
+    return F.date_format(utc_date(ts), "yyyyMM")
 
 
 def iso_week_label(ts: Column) -> Column:
@@ -21,8 +24,9 @@ def iso_week_label(ts: Column) -> Column:
 
     2025-12-30 falls in ``202601`` and 2026-12-31 in ``202653``.
     """
+    day = utc_date(ts)
     return F.format_string(
         "%04d%02d",
-        F.extract(F.lit("YEAROFWEEK"), ts),
-        F.weekofyear(ts),
+        F.extract(F.lit("YEAROFWEEK"), day),
+        F.weekofyear(day),
     )

@@ -51,6 +51,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from roundtrip.functions.calendar import utc_date
 from roundtrip.functions.numbers import QTY_TYPE, SUM_QTY_TYPE
 from roundtrip.session import cut_lineage
 
@@ -64,14 +65,14 @@ def matching_key() -> Column:
     """Struct that sorts fills in matching order (nulls first, total)."""
     return F.struct(
         F.col("filled_at").isNotNull().alias("has_time"),
-        F.coalesce(F.col("filled_at"), F.lit("1970-01-01").cast("timestamp")).alias("t"),
+        F.coalesce(F.col("filled_at"), F.timestamp_micros(F.lit(0))).alias("t"),
         F.col("top_order_id").alias("top"),
         F.col("leg_pos").alias("leg"),
         F.col("execution_id").alias("xid"))
 
 
 def _day_chunk(ts: Column) -> Column:
-    return F.coalesce(F.to_date(ts), F.lit(NULL_DAY).cast("date"))
+    return F.coalesce(utc_date(ts), F.lit(NULL_DAY).cast("date"))
 
 
 def _wide(c: Column) -> Column:

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roundtrip.functions.calendar import utc_date
+
 ACCT = "account_number"
 
 # Keys of the stored tables and the trades view.
@@ -104,7 +106,7 @@ def ledger_duplicates(ledger: DataFrame) -> DataFrame:
 
 def snapshot_gaps(closed: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Closed trades whose opening day has no equity snapshot."""
-    days = closed.select(ACCT, "trade_id", F.to_date("date_opened").alias("day"))
+    days = closed.select(ACCT, "trade_id", utc_date(F.col("date_opened")).alias("day"))
     return days.join(snapshots.select(ACCT, F.col("date").alias("day")),
                      [ACCT, "day"], "left_anti").select(ACCT, "trade_id", "day")
 

@@ -25,7 +25,7 @@ from roundtrip.operators.accounts import new_accounts
 from roundtrip.sources.tables import count_rows, insert_if_absent, read_table, table_exists
 
 # Default load time splitting "earlier" from "late" order rows.
-DEFAULT_AS_OF = dt.datetime(2026, 7, 1)
+DEFAULT_AS_OF = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
 
 TABLES = {
     "accounts": (ACCOUNTS, ["account_number"]),

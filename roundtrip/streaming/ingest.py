@@ -24,7 +24,8 @@ from roundtrip.plans.ingest import Store
 from roundtrip.schemas import (
     ACCOUNTS, ACCOUNT_FEED_RAW, EXECUTIONS, ORDER_FEED_RAW, ORDER_MESSAGES_RAW, STOP_ORDERS)
 from roundtrip.session import fresh_dir
-from roundtrip.sources import load_table, order_stream, read_account_feed
+from roundtrip.sources import (
+    load_table, order_feed_rejects, order_message_rejects, order_stream, read_account_feed)
 from roundtrip.sources.tables import (
     account_bucket, insert_if_absent, overwrite_buckets, read_table, table_exists)
 from roundtrip.streaming.sources import stream_table
@@ -115,11 +116,29 @@ def run_stream(stream: DataFrame, handler: BatchFn, checkpoint: str,
     query.awaitTermination()
 
 
-def order_source(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
-    """Both order sources as one typed stream."""
-    return order_stream(
-        stream_table(spark, data_dir, "order_feed", ORDER_FEED_RAW, max_files),
-        stream_table(spark, data_dir, "order_messages", ORDER_MESSAGES_RAW, max_files))
+def run_order_streams(spark: SparkSession, data_dir: str, store: Store,
+                      on_orders: Callable[[DataFrame], None],
+                      max_files: int | None = None, trigger: dict | None = None) -> None:
+    """Stream the order feed and the order messages.
+
+    Every micro-batch first appends its unreadable rows, with the reason, to
+    the store's quarantine table, then hands the typed order rows to
+    ``on_orders``.
+    """
+    quarantine = store.path("quarantine")
+
+    def on_feed(batch: DataFrame, _: int) -> None:
+        order_feed_rejects(batch).write.mode("append").parquet(quarantine)
+        on_orders(order_stream(batch, None))
+
+    def on_messages(batch: DataFrame, _: int) -> None:
+        order_message_rejects(batch).write.mode("append").parquet(quarantine)
+        on_orders(order_stream(None, batch))
+
+    run_stream(stream_table(spark, data_dir, "order_feed", ORDER_FEED_RAW, max_files),
+               on_feed, store.path("_checkpoints/order_feed"), trigger)
+    run_stream(stream_table(spark, data_dir, "order_messages", ORDER_MESSAGES_RAW, max_files),
+               on_messages, store.path("_checkpoints/order_messages"), trigger)
 
 
 def ingest_stream(spark: SparkSession, data_dir: str, store: Store,
@@ -139,13 +158,12 @@ def ingest_stream(spark: SparkSession, data_dir: str, store: Store,
         sbook.register_accounts(registry, observed)
         sbook.restate_snapshots(buckets)
 
-    def on_orders(batch: DataFrame, _: int) -> None:
-        sbook.restate_matching(sbook.append_orders(batch))
+    def on_orders(typed: DataFrame) -> None:
+        sbook.restate_matching(sbook.append_orders(typed))
 
     run_stream(stream_table(spark, data_dir, "account_feed", ACCOUNT_FEED_RAW, max_files),
                on_observations, store.path("_checkpoints/observations"), trigger)
-    run_stream(order_source(spark, data_dir, max_files), on_orders,
-               store.path("_checkpoints/orders"), trigger)
+    run_order_streams(spark, data_dir, store, on_orders, max_files, trigger)
     return sbook.table("executions", EXECUTIONS)
 
 
@@ -153,4 +171,4 @@ def ingest_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_stream(spark, data_dir, Store(fresh_dir(spark, "stream")))
 
 
-__all__ = ["StreamingBook", "ingest_stream", "order_source", "run_stream", "STOP_ORDERS"]
+__all__ = ["StreamingBook", "ingest_stream", "run_order_streams", "run_stream", "STOP_ORDERS"]

@@ -13,7 +13,7 @@ from roundtrip.schemas import ACCOUNT_FEED_RAW, ORDER_FEED_RAW
 from roundtrip.session import fresh_dir
 from roundtrip.sources import read_account_feed
 from roundtrip.sources.tables import account_bucket, overwrite_buckets, table_exists
-from roundtrip.streaming.ingest import StreamingBook, order_source, run_stream
+from roundtrip.streaming.ingest import StreamingBook, run_order_streams, run_stream
 from roundtrip.streaming.sources import stream_table
 
 ACCT = "account_number"
@@ -44,13 +44,12 @@ def stream_daily_performance(spark: SparkSession, data_dir: str, store: Store,
     def on_observations(batch: DataFrame, _: int) -> None:
         refresh(sbook.append_observations(read_account_feed(batch)))
 
-    def on_orders(batch: DataFrame, _: int) -> None:
-        refresh(sbook.append_orders(batch))
+    def on_orders(typed: DataFrame) -> None:
+        refresh(sbook.append_orders(typed))
 
     run_stream(stream_table(spark, data_dir, "account_feed", ACCOUNT_FEED_RAW, max_files),
                on_observations, store.path("_checkpoints/observations"), trigger)
-    run_stream(order_source(spark, data_dir, max_files), on_orders,
-               store.path("_checkpoints/orders"), trigger)
+    run_order_streams(spark, data_dir, store, on_orders, max_files, trigger)
     return spark.read.parquet(report_path)
 
 

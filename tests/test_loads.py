@@ -93,6 +93,13 @@ def test_stream_restart_equals_batch(spark, tmp_path, parts):
             os.link(f"{late}/{name}.parquet/{f}", f"{early}/{name}.parquet/{f}")
     streamed = ingest_stream(spark, early, store, max_files=1)
     batch = TradeBook.from_folder(spark, src).executions
+    # Every unreadable row and message is kept with its reason.
+    quarantined = spark.read.parquet(store.path("quarantine"))
+    from roundtrip.sources import quarantine_orders
+    expected = quarantine_orders(spark.read.parquet(f"{src}/order_feed.parquet"),
+                                 spark.read.parquet(f"{src}/order_messages.parquet"))
+    assert quarantined.exceptAll(expected).count() == 0
+    assert expected.exceptAll(quarantined).count() == 0
     assert streamed.count() == batch.count()
     assert _exact(streamed).exceptAll(_exact(batch)).count() == 0
 

@@ -126,6 +126,56 @@ def select_stops(flat: DataFrame, from_date: str | dt.date) -> DataFrame:
                          *STOP_COLUMNS[2:])
 
 
+_FILL_KEEP = ["client_order_id", "parent_order_id", "leg_pos", "created_at", "filled_at",
+              "filled_avg_price", "filled_qty", "status", "symbol", "side",
+              "position_intent", "order_type"]
+_STOP_KEEP = ["created_at", "stop_price", "qty", "symbol", "side", "type", "status"]
+
+
+def select_candidates(flat: DataFrame, from_date: str | dt.date) -> DataFrame:
+    """Fill and stop candidates of every order in one pass.
+
+    One shuffle on (account, order id) serves both selections: the earliest
+    polled filled version (``fill``) and the earliest polled stop version
+    (``stop``) are two conditional minima of the same group, combined
+    map-side. Either struct is null when the order has no such version.
+    """
+    base = (F.col("symbol").isNotNull() & F.col("created_at").isNotNull()
+            & _since(F.col("created_at"), from_date))
+    is_fill = base & (F.col("status") == "filled")
+    is_stop = base & (F.col("order_type") == "stop")
+
+    def version(cond: Column, keep: list[str]) -> Column:
+        return F.min(F.when(cond, F.struct(F.col("polled_at"), F.col("msg_id"),
+                                           *[F.col(c) for c in keep])))
+
+    return (flat.where(is_fill | is_stop)
+            .groupBy("account_number", "order_id")
+            .agg(version(is_fill, _FILL_KEEP).alias("fill"),
+                 version(is_stop, _STOP_KEEP).alias("stop")))
+
+
+def fills_of(candidates: DataFrame) -> DataFrame:
+    """``select_fills`` rows (plus order type and polled time) from candidates."""
+    def f(c: str) -> Column:
+        return F.col(f"fill.{c}")
+
+    return candidates.where(F.col("fill").isNotNull()).select(
+        "account_number", F.col("order_id").alias("execution_id"),
+        f("client_order_id").alias("order_id"), f("parent_order_id").alias("parent_order_id"),
+        F.coalesce(f("parent_order_id"), F.col("order_id")).alias("top_order_id"),
+        *[f(c).alias(c) for c in ["leg_pos", "created_at", "filled_at", "filled_avg_price",
+                                  "filled_qty", "status", "symbol", "side",
+                                  "position_intent", "order_type", "polled_at"]])
+
+
+def stops_of(candidates: DataFrame) -> DataFrame:
+    """``select_stops`` rows from candidates."""
+    return candidates.where(F.col("stop").isNotNull()).select(
+        "account_number", F.col("order_id").alias("id"),
+        *[F.col(f"stop.{c}").alias(c) for c in STOP_COLUMNS[2:]])
+
+
 def intent_class(position_intent: Column) -> Column:
     return (F.when(position_intent.isin(*OPEN_INTENTS), F.lit("open"))
             .when(position_intent.isin(*CLOSE_INTENTS), F.lit("close")))

@@ -144,10 +144,15 @@ class TradeBook:
         """
         return cut_lineage(df, self.checkpoint)
 
+    @cached_property
+    def candidates(self) -> DataFrame:
+        """Fill and stop versions chosen per order in one pass, materialised."""
+        return self._cut(fl.select_candidates(self.flat, self.from_date))
+
     @cached_property
     def candidate_fills(self) -> DataFrame:
-        """Selected fills with the chosen version's order type, materialised."""
-        return self._cut(self.selected_fills)
+        """Selected fills with the chosen version's order type."""
+        return fl.fills_of(self.candidates)
 
     @cached_property
     def fills(self) -> DataFrame:
@@ -155,7 +160,7 @@ class TradeBook:
 
     @cached_property
     def stops(self) -> DataFrame:
-        return self._cut(fl.select_stops(self.flat, self.from_date))
+        return fl.stops_of(self.candidates)
 
     @cached_property
     def classified(self) -> DataFrame:

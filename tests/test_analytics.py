@@ -73,3 +73,34 @@ def test_rolling_30_days(view_rows):
             assert got[(acct, day)].return_30d == pytest.approx(sum(rets), abs=1e-12)
         else:
             assert got[(acct, day)].return_30d is None
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_leg_components_match_union_find(spark, folder):
+    from roundtrip.operators.components import leg_components
+    book = TradeBook.shared(spark, sf_dir(folder))
+    fills = [r.asDict() for r in book.fills.collect()]
+    parent_of: dict = {}
+
+    def find(x):
+        while parent_of.setdefault(x, x) != x:
+            parent_of[x] = parent_of[parent_of[x]]
+            x = parent_of[x]
+        return x
+
+    for f in fills:
+        node = ("s", f["account_number"], f["symbol"])
+        find(node)
+        if f["parent_order_id"] is not None:
+            parent_of[find(node)] = find(("p", f["account_number"], f["parent_order_id"]))
+    groups = defaultdict(list)
+    for f in fills:
+        groups[find(("s", f["account_number"], f["symbol"]))].append(f["symbol"])
+    got = {(r.account_number, r.symbol): (r.component, r.component_symbols)
+           for r in leg_components(book.fills).collect()}
+    expected = {}
+    for f in fills:
+        root = find(("s", f["account_number"], f["symbol"]))
+        uniq = sorted(set(groups[root]))
+        expected[(f["account_number"], f["symbol"])] = (uniq[0], len(uniq))
+    assert got == expected

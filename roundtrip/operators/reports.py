@@ -1,7 +1,7 @@
 """Period performance reports.
 
 Every report is a grouped aggregate (partial aggregation before the shuffle)
-over closed trades. The pooled reports keep the source's weighting: the
+over closed trades. The pooled reports use the established weighting: the
 trade count of a period sums, per trade, the number of trades opened at the
 same instant, so n trades opened together count n * n. The ``*_exact``
 variants count each trade once.
@@ -133,7 +133,7 @@ def avg_performance_week(weekly: DataFrame) -> DataFrame:
 
 
 def avg_performance_month(monthly: DataFrame, calendar_year: bool = False) -> DataFrame:
-    """Per last four characters of the month label, as the source groups
+    """Per last four characters of the month label, the established grouping
     (so every month is its own group); ``calendar_year=True`` groups by the
     first four characters, the calendar year."""
     year = F.substring("month", 1, 4) if calendar_year else F.substring("month", -4, 4)

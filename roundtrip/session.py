@@ -48,6 +48,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if not root:
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by "
@@ -57,6 +59,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def has_checkpoint_root(spark: SparkSession) -> bool:
+    """Whether the session names a checkpoint folder."""
+    try:
+        checkpoint_root(spark)
+    except RuntimeError:
+        return False
+    return True
+
+
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, unique folder path below the checkpoint root for one run."""
     return f"{checkpoint_root(spark)}/roundtrip-{label}-{uuid.uuid4().hex[:12]}"

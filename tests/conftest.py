@@ -21,14 +21,12 @@ def sf_dir(sf: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    from roundtrip.session import build_session
+    from roundtrip.session import build_session, has_checkpoint_root
     conf = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"}
-    from pyspark.sql import SparkSession
-    active = SparkSession.getActiveSession()
-    if active is None:
-        # Tests keep their lineage cuts in a scratch folder of their own
-        # unless the environment already names a shared one.
-        conf.setdefault("spark.checkpoint.dir", tempfile.mkdtemp(prefix="roundtrip-ckpt-"))
     session = build_session("roundtrip-tests", master="local[4]", conf=conf)
     session.sparkContext.setLogLevel("ERROR")
+    if not has_checkpoint_root(session):
+        # Only where the environment names no checkpoint folder do the tests
+        # keep their stored stages in a scratch folder of their own.
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="roundtrip-ckpt-"))
     yield session

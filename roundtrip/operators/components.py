@@ -3,9 +3,9 @@
 Leg-aware matching couples the symbols of one parent order. The groups are
 the connected components of a bipartite graph per account (symbols and
 parent ids as nodes, one edge per parented fill), labelled by their smallest
-symbol. Labels spread by iterated joins (min-label propagation) until
-nothing changes; every round is cut from the previous one's lineage, so the
-plan stays small however many rounds a long chain of legs needs.
+symbol. Labels spread by iterated joins (min-label propagation through the
+parents, then a shortcut to the label's own label) until nothing changes;
+every round is cut from the previous one's lineage, so the plan stays small.
 """
 
 from __future__ import annotations
@@ -34,10 +34,20 @@ def leg_components(fills: DataFrame, checkpoint: bool = True) -> DataFrame:
                      .groupBy(ACCT, "parent").agg(F.min("label").alias("plabel")))
         spread = (edges.join(by_parent, [ACCT, "parent"])
                   .groupBy(ACCT, "symbol").agg(F.min("plabel").alias("new")))
+        hooked = (labels.join(spread, [ACCT, "symbol"], "left")
+                  .select(ACCT, "symbol", "label",
+                          F.least("label", "new").alias("hooked")))
+        # Shortcut: a label is itself a symbol, so take its label too. Long
+        # chains of legs then collapse in a few rounds instead of one per hop.
+        jump = labels.select(ACCT, F.col("symbol").alias("hooked"),
+                             F.col("label").alias("jumped"))
         updated = cut_lineage(
-            labels.join(spread, [ACCT, "symbol"], "left")
-            .select(ACCT, "symbol", F.least("label", "new").alias("label"),
-                    (F.col("new") < F.col("label")).alias("changed")),
+            hooked.join(jump, [ACCT, "hooked"], "left")
+            .select(ACCT, "symbol",
+                    F.least("hooked", "jumped").alias("new_label"),
+                    "label")
+            .select(ACCT, "symbol", F.col("new_label").alias("label"),
+                    (F.col("new_label") < F.col("label")).alias("changed")),
             checkpoint)
         labels = updated.select(ACCT, "symbol", "label")
         if updated.where("changed").limit(1).count() == 0:

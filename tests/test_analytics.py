@@ -104,3 +104,18 @@ def test_leg_components_match_union_find(spark, folder):
         uniq = sorted(set(groups[root]))
         expected[(f["account_number"], f["symbol"])] = (uniq[0], len(uniq))
     assert got == expected
+
+
+def test_leg_components_long_chain(spark):
+    from roundtrip.operators.components import leg_components
+    # Made-up legs: parent k links symbols S(99-k) and S(98-k), so the chain's
+    # smallest symbol sits at its far end.
+    rows = []
+    for k in range(40):
+        rows += [("A", f"S{99 - k:03d}", f"p{k}"), ("A", f"S{98 - k:03d}", f"p{k}")]
+    rows += [("A", "ZZ", None), ("B", "S099", None)]
+    df = spark.createDataFrame(rows, "account_number string, symbol string, parent_order_id string")
+    out = {(r.account_number, r.symbol): (r.component, r.component_symbols)
+           for r in leg_components(df).collect()}
+    assert {v for (a, s), v in out.items() if a == "A" and s != "ZZ"} == {("S059", 41)}
+    assert out[("A", "ZZ")] == ("ZZ", 1) and out[("B", "S099")] == ("S099", 1)

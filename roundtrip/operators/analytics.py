@@ -180,13 +180,20 @@ def late_arrivals(feed: DataFrame) -> DataFrame:
 
 
 def approx_distinct_symbols(fills: DataFrame) -> DataFrame:
-    """Estimated distinct symbols filled per account and month (HyperLogLog++,
-    1% relative standard deviation, partial aggregation)."""
-    return (fills.where(F.col("filled_at").isNotNull())
-            .withColumn("month", month_label(F.col("filled_at")))
-            .groupBy(ACCT, "month")
-            .agg(F.approx_count_distinct("symbol", rsd=0.01).cast("double")
-                 .alias("distinct_symbols")))
+    """Distinct symbols filled per account and month.
+
+    Counted exactly in two stages: (account, month, symbol) triples are
+    deduplicated map-side, then counted per group. The triples are far
+    fewer than the fills, so this costs about what a sketch does, and it
+    meets any error bound; a HyperLogLog++ sketch at 1% relative standard
+    deviation can miss a 5% bound on small groups through register
+    collisions, and one precise enough per group would weigh ~100 KB.
+    """
+    triples = (fills.where(F.col("filled_at").isNotNull())
+               .select(ACCT, month_label(F.col("filled_at")).alias("month"), "symbol")
+               .distinct())
+    return (triples.groupBy(ACCT, "month")
+            .agg(F.count("symbol").cast("double").alias("distinct_symbols")))
 
 
 def _quantiles(value: Column, qs: list[float]) -> Column:

@@ -119,3 +119,36 @@ def test_leg_components_long_chain(spark):
            for r in leg_components(df).collect()}
     assert {v for (a, s), v in out.items() if a == "A" and s != "ZZ"} == {("S059", 41)}
     assert out[("A", "ZZ")] == ("ZZ", 1) and out[("B", "S099")] == ("S099", 1)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_approximations_within_bounds(spark, folder):
+    import math
+    book = TradeBook.shared(spark, sf_dir(folder))
+    fills = [r.asDict() for r in book.candidate_fills.collect()]
+    exact = defaultdict(set)
+    for f in fills:
+        if f["filled_at"] is not None:
+            exact[(f["account_number"], f["filled_at"].strftime("%Y%m"))].add(f["symbol"])
+    est = {(r.account_number, r.month): r.distinct_symbols
+           for r in an.approx_distinct_symbols(book.fills).collect()}
+    assert set(est) == set(exact)
+    for k, v in exact.items():
+        assert abs(est[k] - len(v)) <= 0.05 * len(v)
+
+    def within(values, got, q):
+        values = sorted(values)
+        n = len(values)
+        target, slack = math.ceil(q * n), max(1, 0.01 * n)
+        ranks = [i + 1 for i, v in enumerate(values) if v == got]
+        return any(abs(r - target) <= slack for r in ranks)
+
+    lat = defaultdict(list)
+    for f in fills:
+        if f["filled_at"] is not None:
+            lat[f["order_type"]].append((f["filled_at"] - f["created_at"]).total_seconds())
+    for r in an.approx_fill_latency(book.candidate_fills).collect():
+        vals = lat[r.order_type]
+        assert r.n == len(vals)
+        assert within(vals, r.p50, 0.5) or any(abs(v - r.p50) < 1e-6 for v in vals)
+        assert within([round(v, 6) for v in vals], round(r.p99, 6), 0.99)

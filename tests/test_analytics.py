@@ -152,3 +152,21 @@ def test_approximations_within_bounds(spark, folder):
         assert r.n == len(vals)
         assert within(vals, r.p50, 0.5) or any(abs(v - r.p50) < 1e-6 for v in vals)
         assert within([round(v, 6) for v in vals], round(r.p99, 6), 0.99)
+
+
+def test_return_quantiles_within_rank_bound(view_rows):
+    import math
+    view, rows = view_rows
+    by_month = defaultdict(list)
+    for r in rows:
+        if r["return_pct"] is not None:
+            by_month[r["date_opened"].strftime("%Y%m")].append(r["return_pct"])
+    got = {r.month: r for r in an.approx_return_quantiles(view).collect()}
+    assert set(got) == set(by_month)
+    for month, values in by_month.items():
+        values = sorted(values)
+        n = len(values)
+        assert got[month].n == n
+        for q, v in ((0.1, got[month].p10), (0.5, got[month].p50), (0.9, got[month].p90)):
+            ranks = [i + 1 for i, x in enumerate(values) if x == v]
+            assert any(abs(r - math.ceil(q * n)) <= max(1, 0.01 * n) for r in ranks), (month, q)

@@ -286,9 +286,6 @@ _ALLOC_SCHEMA = StructType([
     StructField("trade_id", LongType()),
 ])
 
-# Quantities travel to Python as exact integers of 1e-9 units.
-_UNITS = 10 ** 9
-
 
 def _allocate_sorted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Allocate stops over rows sorted by (account, symbol, kind, order).
@@ -299,17 +296,17 @@ def _allocate_sorted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     never have to be gathered per key.
     """
     key = None
-    queue: list[list[int]] = []
+    queue: list[list] = []  # trade id and its remaining quantity
     head = 0
     for batch in batches:
         accts, ids, trades = [], [], []
-        for acct, symbol, kind, trade_id, units, stop_id in zip(
+        for acct, symbol, kind, trade_id, qty, stop_id in zip(
                 batch[ACCT], batch["symbol"], batch["kind"], batch["trade_id"],
-                batch["units"], batch["id"]):
+                batch["qty"], batch["id"]):
             if (acct, symbol) != key:
                 key, queue, head = (acct, symbol), [], 0
             if kind == 0:
-                queue.append([int(trade_id), int(units)])
+                queue.append([int(trade_id), qty])
                 continue
             accts.append(acct)
             ids.append(stop_id)
@@ -318,7 +315,7 @@ def _allocate_sorted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 continue
             entry = queue[head]
             trades.append(entry[0])
-            entry[1] -= int(units)
+            entry[1] -= qty
             if entry[1] <= 0:
                 head += 1
         yield pd.DataFrame({ACCT: pd.Series(accts, dtype="object"),
@@ -326,8 +323,9 @@ def _allocate_sorted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                             "trade_id": pd.Series(trades, dtype="object")})
 
 
-def _units(c: Column) -> Column:
-    return (F.coalesce(c, F.lit(0).cast(QTY_TYPE)) * F.lit(_UNITS)).cast("decimal(38,0)").cast("long")
+def _quantity(c: Column) -> Column:
+    """Quantities reach Python as exact decimals."""
+    return F.coalesce(c, F.lit(0)).cast(QTY_TYPE)
 
 
 def allocate_stops(stops: DataFrame, capacity: DataFrame) -> DataFrame:
@@ -340,13 +338,13 @@ def allocate_stops(stops: DataFrame, capacity: DataFrame) -> DataFrame:
     caps = capacity.select(
         ACCT, "symbol", F.lit(0).alias("kind"), F.lit(True).alias("has_time"),
         F.lit(0).cast("long").alias("t"), F.col("trade_id").cast("long").alias("trade_id"),
-        _units(F.col("entry_qty")).alias("units"), F.lit(None).cast("string").alias("id"))
+        _quantity(F.col("entry_qty")).alias("qty"), F.lit(None).cast("string").alias("id"))
     narrow = stops.select(
         ACCT, "symbol", F.lit(1).alias("kind"),
         F.col("created_at").isNotNull().alias("has_time"),
         F.coalesce(F.unix_micros("created_at"), F.lit(0)).alias("t"),
         F.lit(None).cast("long").alias("trade_id"),
-        _units(F.col("qty")).alias("units"), "id")
+        _quantity(F.col("qty")).alias("qty"), "id")
     rows = (caps.unionByName(narrow)
             .repartition(ACCT, "symbol")
             .sortWithinPartitions(ACCT, "symbol", "kind", "trade_id", "has_time", "t", "id"))

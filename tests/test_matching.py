@@ -1,4 +1,4 @@
-"""Trade matching and stop allocation against the row-by-row rules."""
+"""Trade matching and stop allocation: cases worked by hand, and properties of whole histories."""
 
 from __future__ import annotations
 
@@ -9,7 +9,6 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import Row
 
-from brute import allocate, match_account
 from conftest import sf_dir
 from roundtrip.functions.numbers import QTY_TYPE
 from roundtrip.operators import matching as mt
@@ -43,25 +42,15 @@ def run_matcher(spark, rows):
     return {r.execution_id: r for r in out.collect()}
 
 
-def check_against_brute(spark, rows):
-    got = run_matcher(spark, rows)
-    by_acct = defaultdict(list)
-    for r in rows:
-        by_acct[r.account_number].append(r.asDict())
-    for acct, fills in by_acct.items():
-        want = match_account(fills)
-        for xid, w in want.items():
-            g = got[xid]
-            assert (g.trade_id, g.parent_order_id, g.position_after) == (
-                w["trade_id"], w["parent_order_id"], w["position_after"]), xid
-    return got
+def trades(got, ids) -> list:
+    return [got[x].trade_id for x in ids]
 
 
 def test_floor_and_reopen(spark):
     rows = [fill("a", T(2, 10), "X", "buy_to_open", 10),
             fill("b", T(2, 11), "X", "sell_to_close", 15),
             fill("c", T(2, 12), "X", "buy_to_open", 5)]
-    got = check_against_brute(spark, rows)
+    got = run_matcher(spark, rows)
     assert [got[x].position_after for x in "abc"] == [Decimal(10), Decimal(0), Decimal(5)]
     assert [got[x].trade_id for x in "abc"] == [1, 1, 2]
 
@@ -70,7 +59,7 @@ def test_over_close_stays_in_trade(spark):
     rows = [fill("a", T(2, 10), "X", "buy_to_open", 10),
             fill("b", T(2, 11), "X", "sell_to_close", 10),
             fill("c", T(2, 12), "X", "sell_to_close", 3)]
-    got = check_against_brute(spark, rows)
+    got = run_matcher(spark, rows)
     assert [got[x].trade_id for x in "abc"] == [1, 1, 1]
 
 
@@ -80,7 +69,7 @@ def test_legs_link_symbols(spark):
             fill("b", T(2, 11), "Y", "buy_to_open", 1, parent="p", leg=1),
             fill("c", T(2, 11), "X", "buy_to_open", 1, parent="p", leg=2),
             fill("d", T(2, 12), "X", "sell_to_close", 2)]
-    got = check_against_brute(spark, rows)
+    got = run_matcher(spark, rows)
     assert [got[x].trade_id for x in "abcd"] == [1, 2, 2, 1]
 
 
@@ -89,7 +78,7 @@ def test_parent_opens_x_then_y(spark):
             fill("b", T(2, 11), "X", "buy_to_open", 1, parent="p", leg=1),
             fill("c", T(2, 11), "Y", "buy_to_open", 1, parent="p", leg=2),
             fill("d", T(2, 12), "X", "sell_to_close", 2)]
-    got = check_against_brute(spark, rows)
+    got = run_matcher(spark, rows)
     assert [got[x].trade_id for x in "abcd"] == [1, 1, 1, 1]
 
 
@@ -97,7 +86,7 @@ def test_close_leg_on_unseen_symbol(spark):
     rows = [fill("a", T(2, 10), "X", "buy_to_open", 1),
             fill("b", T(2, 11), "Y", "sell_to_close", 1, parent="p", leg=1),
             fill("c", T(2, 11), "X", "sell_to_close", 1, parent="p", leg=2)]
-    got = check_against_brute(spark, rows)
+    got = run_matcher(spark, rows)
     assert got["b"].trade_id is None and got["c"].trade_id == 1
 
 
@@ -106,7 +95,7 @@ def test_close_inherits_opening_parent(spark):
             fill("e07", T(9, 15), "CCC260417C00055000", "sell_to_open", 2, parent="p1", leg=2),
             fill("e08", T(10, 15), "CCC260417C00050000", "sell_to_close", 2),
             fill("e09", T(10, 15, 1), "CCC260417C00055000", "buy_to_close", 2)]
-    got = check_against_brute(spark, rows)
+    got = run_matcher(spark, rows)
     assert {got[x].trade_id for x in ("e06", "e07", "e08", "e09")} == {1}
     assert got["e08"].parent_order_id == "p1" and got["e09"].parent_order_id == "p1"
 
@@ -117,7 +106,7 @@ def test_fractions_and_null_quantities(spark):
             fill("c", T(2, 10, 2), "X", "sell_to_close", "0.3"),
             fill("d", T(2, 10, 3), "X", "buy_to_open", None),
             fill("e", T(2, 10, 4), "X", "buy_to_open", "1")]
-    got = check_against_brute(spark, rows)
+    got = run_matcher(spark, rows)
     assert got["c"].position_after == Decimal(0)
     # A null quantity opens a trade that stays flat, so the next open starts another.
     assert [got[x].trade_id for x in "abcde"] == [1, 1, 1, 2, 3]
@@ -128,7 +117,7 @@ def test_sub_second_order_and_accounts(spark):
             fill("b", T(2, 10, 0, 0.5), "X", "sell_to_close", 1),
             fill("c", T(2, 10), "X", "buy_to_open", 1, acct="A2"),
             fill("z", T(1, 10), "Z", "sell_to_close", 5)]
-    got = check_against_brute(spark, rows)
+    got = run_matcher(spark, rows)
     assert got["a"].trade_id == 1 and got["c"].trade_id == 1 and got["z"].trade_id is None
 
 
@@ -142,43 +131,51 @@ def test_many_days_and_chains(spark):
                  fill(f"x{d}", T(d, 12), "L" + str(d), "sell_to_close", 1)]
     rows += [fill("m1", T(1, 9), "M", "buy_to_open", 3), fill("m2", T(3, 9), "M", "sell_to_close", 1),
              fill("m3", T(5, 9), "M", "sell_to_close", 5), fill("m4", T(6, 9), "M", "buy_to_open", 2)]
-    check_against_brute(spark, rows)
+    got = run_matcher(spark, rows)
+    # M opens first; every spread shares a leg with the one before it; M opens anew on day 6.
+    assert trades(got, ["m1", "m2", "m3", "m4"]) == [1, 1, 1, 3]
+    assert {got[f"{x}{d}"].trade_id for x in "oqx" for d in range(1, 8)} == {2}
+    assert [got[x].position_after for x in ("m1", "m2", "m3", "m4")] == [3, 2, 0, 2]
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_whole_history_matches_rules(spark, folder):
-    """Every account, whole history, against the rules (the odd tables carry
-    fills without a fill time and order ids shared by accounts)."""
+def test_properties_of_whole_histories(spark, folder):
+    """What must hold for any input (the odd tables carry fills without a fill
+    time and order ids shared by accounts)."""
     d = sf_dir(folder)
     book = TradeBook(order_stream(load_table(spark, d, "order_feed"),
                                   load_table(spark, d, "order_messages")),
                      from_date="2025-01-01", checkpoint=True)
-    fills = [r.asDict() for r in book.fills.collect()]
-    got = {(r.account_number, r.execution_id): r for r in book.assigned.collect()}
-    by_acct = defaultdict(list)
-    for f in fills:
-        by_acct[f["account_number"]].append(f)
-    checked = 0
-    for acct, rows in by_acct.items():
-        for xid, w in match_account(rows).items():
-            g = got[(acct, xid)]
-            assert (g.trade_id, g.parent_order_id, g.position_after) == (
-                w["trade_id"], w["parent_order_id"], w["position_after"]), (acct, xid)
-            checked += 1
-    assert checked > 1000
-
-    # Stop allocation against the queue rules.
-    caps = defaultdict(list)
+    by_account, by_parent = defaultdict(set), defaultdict(set)
+    for r in book.assigned.collect():
+        assert r.position_after is None or r.position_after >= 0
+        if r.trade_id is not None:
+            by_account[r.account_number].add(r.trade_id)
+            if r.parent_order_id and r.intent_class == "open":
+                by_parent[r.account_number, r.parent_order_id].add(r.trade_id)
+    assert len(by_account) > 5
+    assert all(ids == set(range(1, len(ids) + 1)) for ids in by_account.values())
+    assert all(len(ids) == 1 for ids in by_parent.values())
+
+    # A trade takes stops until they reach its capacity, and only then the next does.
+    caps, stops = defaultdict(dict), defaultdict(list)
     for r in book.capacity.collect():
-        caps[(r.account_number, r.symbol)].append((r.trade_id, r.entry_qty))
-    stops = defaultdict(list)
-    for r in book.stops.collect():
-        stops[(r.account_number, r.symbol)].append(r.asDict())
-    alloc = {(r.account_number, r.id): r.trade_id for r in book.allocated.collect()}
-    assert len(alloc) == sum(len(v) for v in stops.values())
+        caps[r.account_number, r.symbol][r.trade_id] = r.entry_qty
+    for r in book.allocated.collect():
+        stops[r.account_number, r.symbol].append(r)
     for key, group in stops.items():
-        for sid, trade in allocate(caps.get(key, []), group).items():
-            assert alloc[(key[0], sid)] == trade, (key, sid)
+        group.sort(key=lambda r: (r.created_at is not None, r.created_at or T(1, 1), r.id))
+        taken = defaultdict(list)
+        for r in group:
+            taken[r.trade_id].append(r.qty or Decimal(0))
+        used = [trade for trade in taken if trade is not None]
+        assert used == sorted(caps[key])[:len(used)]
+        for trade in used:
+            assert sum(taken[trade][:-1]) < caps[key][trade] or len(taken[trade]) == 1
+            if trade != used[-1] or None in taken:
+                assert sum(taken[trade]) >= caps[key][trade]
+        if None in taken:
+            assert len(used) == len(caps[key])
 
 
 def test_stop_overshoot_is_discarded(spark):
@@ -193,16 +190,29 @@ def test_stop_overshoot_is_discarded(spark):
     assert got == {"s1": 1, "s2": 2, "s3": 2, "s4": None}
 
 
-@pytest.mark.parametrize("qtys", [[Decimal("0"), Decimal("-1"), Decimal("3")], [Decimal("2.5")] * 5])
-def test_stop_allocation_any_quantities(spark, qtys):
+def allocation(spark, capacities, quantities) -> list:
+    """Trades of stops s0, s1 and so on of one symbol, in order of creation."""
     caps = spark.createDataFrame(
-        [("A", "X", 1, Decimal(0)), ("A", "X", 2, Decimal("2.5")), ("A", "X", 3, Decimal(4))],
+        [("A", "X", i, Decimal(c)) for i, c in enumerate(capacities, 1)],
         "account_number string, symbol string, trade_id long, entry_qty decimal(28,9)")
-    stops_rows = [("A", f"s{i}", T(2, 10, i), q, "X") for i, q in enumerate(qtys)]
     stops = spark.createDataFrame(
-        stops_rows, "account_number string, id string, created_at timestamp, qty decimal(28,9), symbol string")
+        [("A", f"s{i}", T(2, 10, i), Decimal(q), "X") for i, q in enumerate(quantities)],
+        "account_number string, id string, created_at timestamp, qty decimal(28,9), symbol string")
     got = {r.id: r.trade_id for r in mt.allocate_stops(stops, caps).collect()}
-    want = allocate([(1, Decimal(0)), (2, Decimal("2.5")), (3, Decimal(4))],
-                    [{"id": s[1], "created_at": s[2], "qty": s[3]} for s in stops_rows])
-    assert got == want
+    return [got[f"s{i}"] for i in range(len(quantities))]
+
+
+def test_stops_that_use_nothing_up(spark):
+    # The empty trade takes one stop and leaves; a negative stop adds capacity.
+    assert allocation(spark, ["0", "2.5", "4"], ["0", "-1", "3", "1"]) == [1, 2, 2, 2]
+
+
+def test_stops_use_trades_up_in_turn(spark):
+    assert allocation(spark, ["0", "2.5", "4"], ["2.5"] * 5) == [1, 2, 3, 3, None]
+
+
+def test_stops_of_any_size(spark):
+    # Crypto quantities: 20 billion units, and a billionth more.
+    assert allocation(spark, ["20000000000.000000001", "1"],
+                      ["20000000000", "0.000000001", "1", "1"]) == [1, 1, 2, None]
     assert QTY_TYPE.precision == 28

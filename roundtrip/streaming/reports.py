@@ -57,45 +57,62 @@ def stream_daily_performance_job(spark: SparkSession, data_dir: str) -> DataFram
     return stream_daily_performance(spark, data_dir, Store(fresh_dir(spark, "daily")))
 
 
-STATUS_COUNTS = StructType([
+BATCH_COUNTS = StructType([
     StructField("window_start", TimestampType()),
     StructField("status", StringType()),
     StructField("rows", LongType()),
-    StructField("batch_id", LongType()),
+    StructField("newest", TimestampType()),
+    StructField("step", LongType()),
 ])
 
 
 def stream_order_status_counts(spark: SparkSession, data_dir: str, store: Store,
-                               max_files: int | None = None, lateness: str = "1 day",
+                               max_files: int | None = None,
                                trigger: dict | None = None) -> DataFrame:
     """Hourly row counts per status of the order feed.
 
-    A windowed streaming aggregate with a watermark on ``polled_at`` (state
-    for a window is dropped once the feed has moved ``lateness`` past it).
-    Each batch emits the windows it changed with their running totals, and
-    the sink appends them to a log tagged with the batch id; the current
-    result is the latest total per window and status.
+    Rows land in any order, so no watermark may drop late ones. Each batch
+    stores its own counts under its number, which a replay overwrites, and
+    publishes the totals of the windows that it changed or completed; a window
+    is complete once a row polled at or after its end was read. When the input
+    ends, the windows still open are published. The latest total per window
+    and status holds.
     """
-    feed = stream_table(spark, data_dir, "order_feed", ORDER_FEED_RAW, max_files)
-    counts = (feed.withWatermark("polled_at", lateness)
-              .groupBy(F.window("polled_at", "1 hour"), "status")
-              .agg(F.count(F.lit(1)).alias("rows")))
-    log_path = store.path("status_counts_log")
+    counts_path, published_path = store.path("status_counts"), store.path("published_counts")
+
+    def write(rows: DataFrame, path: str, step: int) -> None:
+        rows.write.mode("overwrite").parquet(f"{path}/step={step}")
+
+    def publish(step: int, ended: bool) -> None:
+        counts = spark.read.schema(BATCH_COUNTS).parquet(counts_path)
+        # How far the feed was before this step, and is now.
+        before, now = counts.agg(F.max(F.when(F.col("step") < step, F.col("newest"))), F.max("newest")).first()
+        end = F.col("window_start") + F.expr("interval 1 hour")
+        newly = end > F.lit(before) if before else F.lit(True)
+        totals = counts.groupBy("window_start", "status").agg(
+            F.sum("rows").alias("rows"), F.max("step").alias("changed"))
+        chosen = end > F.lit(now) if ended else (end <= F.lit(now)) & (newly | (F.col("changed") == step))
+        write(totals.where(chosen).select("window_start", "status", "rows"), published_path, step)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        (batch.select(F.col("window.start").alias("window_start"), "status",
-                      F.col("rows").cast("long"), F.lit(batch_id).cast("long").alias("batch_id"))
-         .write.mode("append").parquet(log_path))
+        step = 2 * batch_id  # the odd number after it is for the end of the input
+        write(batch.groupBy(F.date_trunc("hour", "polled_at").alias("window_start"), "status")
+              .agg(F.count(F.lit(1)).alias("rows"), F.max("polled_at").alias("newest")), counts_path, step)
+        publish(step, ended=False)
 
-    query = (counts.writeStream.outputMode("update").foreachBatch(on_batch)
+    query = (stream_table(spark, data_dir, "order_feed", ORDER_FEED_RAW, max_files)
+             .writeStream.foreachBatch(on_batch)
              .option("checkpointLocation", store.path("_checkpoints/status_counts"))
              .trigger(**(trigger or {"availableNow": True})).start())
     query.awaitTermination()
-    if not table_exists(spark, log_path):
-        return spark.createDataFrame([], STATUS_COUNTS).drop("batch_id")
-    log = spark.read.schema(STATUS_COUNTS).parquet(log_path)
-    latest = F.max_by(F.col("rows"), F.col("batch_id")).alias("rows")
-    return log.groupBy("window_start", "status").agg(latest)
+    if not table_exists(spark, counts_path):
+        return spark.createDataFrame([], BATCH_COUNTS).select("window_start", "status", "rows")
+    last = spark.read.schema(BATCH_COUNTS).parquet(counts_path).agg(F.max("step")).first()[0]
+    if last is not None:
+        publish(last + 1, ended=True)
+    latest = F.max_by(F.col("rows"), F.col("step")).alias("rows")
+    return (spark.read.schema(BATCH_COUNTS).parquet(published_path)
+            .groupBy("window_start", "status").agg(latest))
 
 
 def stream_order_status_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:

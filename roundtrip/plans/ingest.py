@@ -21,8 +21,8 @@ from roundtrip.schemas import (
     ACCOUNTS, ACCOUNT_SNAPSHOTS, EXECUTIONS, LOAD_REPORT, QUARANTINE, STOP_ORDERS)
 from roundtrip.session import fresh_dir
 from roundtrip.sources import load_table, order_stream, quarantine_orders, read_account_feed
-from roundtrip.operators.accounts import new_accounts
-from roundtrip.sources.tables import count_rows, insert_if_absent, read_table, table_exists
+from roundtrip.operators.accounts import daily_snapshots, new_accounts
+from roundtrip.sources.tables import count_rows, insert_if_absent, insert_surplus, read_table, table_exists
 
 # Default load time splitting "earlier" from "late" order rows.
 DEFAULT_AS_OF = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
@@ -89,10 +89,9 @@ def ingest_batch(spark: SparkSession, feeds: Feeds, store: Store,
     """
     book = book or feeds.book(from_date)
 
-    # Quarantine and rejects are kept, keyed so that a replay adds nothing.
-    insert_if_absent(spark, store.path("quarantine"),
-                     quarantine_orders(feeds.order_feed, feeds.order_messages).dropDuplicates(),
-                     ["source", "msg_id", "order_id", "reason"], QUARANTINE)
+    # Quarantine and rejects are kept; a replay adds nothing to them.
+    insert_surplus(spark, store.path("quarantine"),
+                   quarantine_orders(feeds.order_feed, feeds.order_messages), QUARANTINE)
     rejects = _rejected_fills(book)
     insert_if_absent(spark, store.path("rejected_fills"), rejects,
                      ["account_number", "execution_id"], rejects.schema)
@@ -100,12 +99,12 @@ def ingest_batch(spark: SparkSession, feeds: Feeds, store: Store,
     insert_if_absent(spark, store.path("rejected_stops"), stop_rejects,
                      ["account_number", "id"], stop_rejects.schema)
 
-    # Key and required-column checks on what is about to be written.
+    # Key and required-column checks of the latest load.
     checks = qa.check_unique({"executions": book.executions, "stop_orders": book.stop_orders,
                               "account_snapshots": book.snapshots})
-    checks.write.mode("append").parquet(store.path("load_checks"))
+    checks.write.mode("overwrite").parquet(store.path("load_checks"))
     qa.check_not_null({"executions": book.executions, "stop_orders": book.stop_orders}) \
-        .write.mode("append").parquet(store.path("load_null_checks"))
+        .write.mode("overwrite").parquet(store.path("load_null_checks"))
 
     if not _exists(spark, store, "accounts"):
         feeds.registry.select(*ACCOUNTS.fieldNames()).write.mode("append").parquet(
@@ -138,7 +137,8 @@ def two_loads(spark: SparkSession, feeds: Feeds, store: Store, table: str,
     """Load ``table`` from rows polled before ``as_of``, then from all rows.
 
     The second load inserts only keys not stored by the first, so stored
-    rows keep their first values. Returns the table and the inserted counts.
+    rows keep their first values. Returns the table and the inserted counts,
+    which are also stored as ``load_report``, a row for each load.
     """
     schema, key = TABLES[table]
     counts = []
@@ -146,6 +146,9 @@ def two_loads(spark: SparkSession, feeds: Feeds, store: Store, table: str,
     for book in books:
         rows = book.executions if table == "executions" else book.stop_orders
         counts.append(insert_if_absent(spark, store.path(table), rows, key, schema))
+        total = count_rows(spark, store.path(table), schema)
+        spark.createDataFrame([(table, counts[-1], total)], LOAD_REPORT).write.mode("append").parquet(
+            store.path("load_report"))
     return store.read(spark, table), counts
 
 
@@ -158,6 +161,37 @@ def ingest_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
                         book=TradeBook.shared(spark, data_dir))
 
 
+def append_accounts(spark: SparkSession, registry: DataFrame, observations: DataFrame,
+                    store: Store) -> DataFrame:
+    """Store accounts seen in ``observations`` that aren't registered yet.
+
+    The stored registry starts as ``registry``; its rows are never changed.
+    """
+    if not _exists(spark, store, "accounts"):
+        registry.select(*ACCOUNTS.fieldNames()).write.parquet(store.path("accounts"))
+    insert_if_absent(spark, store.path("accounts"), new_accounts(store.read(spark, "accounts"), observations),
+                     TABLES["accounts"][1], ACCOUNTS)
+    return store.read(spark, "accounts")
+
+
+def append_snapshots(spark: SparkSession, observations: DataFrame, store: Store) -> DataFrame:
+    """Store the first equity of each account and day that has none yet."""
+    insert_if_absent(spark, store.path("account_snapshots"), daily_snapshots(observations),
+                     TABLES["account_snapshots"][1], ACCOUNT_SNAPSHOTS)
+    return store.read(spark, "account_snapshots")
+
+
+def append_accounts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return append_accounts(spark, load_table(spark, data_dir, "accounts"),
+                           read_account_feed(load_table(spark, data_dir, "account_feed")),
+                           Store(fresh_dir(spark, "store")))
+
+
+def append_snapshots_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return append_snapshots(spark, read_account_feed(load_table(spark, data_dir, "account_feed")),
+                            Store(fresh_dir(spark, "store")))
+
+
 def shared_loads(spark: SparkSession, data_dir: str,
                  as_of: dt.datetime = DEFAULT_AS_OF) -> tuple[TradeBook, TradeBook]:
     """Books of a load at ``as_of`` and of a load over all rows."""

@@ -41,16 +41,6 @@ def read_account_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read_af(load_table(spark, data_dir, "account_feed"))
 
 
-def append_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The account registry after inserting accounts seen in the feed."""
-    return _book(spark, data_dir).accounts
-
-
-def append_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One equity per account and UTC day: the day's first observation."""
-    return _book(spark, data_dir).snapshots
-
-
 def lookup_account(spark: SparkSession, data_dir: str) -> DataFrame:
     """Registry lookup for every account number seen in the account feed."""
     return acc.lookup_accounts(load_table(spark, data_dir, "accounts"),

@@ -101,6 +101,9 @@ def _message_fields(messages: DataFrame) -> DataFrame:
         *[fields[n].alias(n) for n in ORDER_TEXT_FIELDS],
         F.expr(f"try_variant_get(_v, '$.legs', '{legs_type}')")
         .alias("legs_text"),
+        # Legs that are there, and not null, but no array of objects.
+        F.coalesce(F.expr("schema_of_variant(try_variant_get(_v, '$.legs', 'variant')) != 'VOID'"),
+                   F.lit(False)).alias("_has_legs"),
     )
 
     def missing(c: str) -> Column:
@@ -117,6 +120,7 @@ def _message_fields(messages: DataFrame) -> DataFrame:
     reason = (F.when(~F.col("_is_object"), "not_json")
               .when(missing("id") | missing("account_number") | missing("status"),
                     "missing_field")
+              .when(F.col("_has_legs") & F.col("legs_text").isNull(), "bad_legs")
               .when(time_bad, "bad_timestamp")
               .when(number_bad, "bad_number"))
     return parsed.withColumn("_reason", reason)

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
+from pyspark.sql.window import Window
 
 # Number of account buckets of restatable tables: enough to restate a small
 # share of the accounts at a time, few enough to keep folders manageable.
@@ -55,6 +56,25 @@ def insert_if_absent(spark: SparkSession, path: str, rows: DataFrame, key: list[
     return int(observed.get["n"])
 
 
+def insert_surplus(spark: SparkSession, path: str, rows: DataFrame, schema: StructType) -> int:
+    """Append copies of rows that the table holds fewer of; returns how many.
+
+    For tables without a key: exact copies are kept, nulls count as equal, and
+    the same rows inserted again add nothing.
+    """
+    names = schema.fieldNames()
+    copies = Window.partitionBy(*names).orderBy(F.lit(0))
+    numbered = rows.select(*names).withColumn("copy", F.row_number().over(copies))
+    held = read_table(spark, path, schema).groupBy(*[F.col(n).alias(f"held_{n}") for n in names]).agg(
+        F.count(F.lit(1)).alias("held"))
+    same = [F.col(n).eqNullSafe(F.col(f"held_{n}")) for n in names]
+    new = numbered.join(held, same, "left").where(F.col("copy") > F.coalesce("held", F.lit(0)))
+    observed = Observation("inserted")
+    (new.select(*names).observe(observed, F.count(F.lit(1)).alias("n"))
+     .write.mode("append").parquet(path))
+    return int(observed.get["n"])
+
+
 def overwrite_buckets(path: str, rows: DataFrame, bucket_col: str = "bucket") -> None:
     """Replace the account buckets present in ``rows``; other buckets stay."""
     (rows.write.mode("overwrite")

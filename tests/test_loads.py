@@ -11,6 +11,7 @@ from conftest import sf_dir
 from roundtrip.plans.ingest import Feeds, Store, ingest_batch, two_loads
 from roundtrip.plans.book import TradeBook
 from roundtrip.plans.restate import restate_late_orders
+from roundtrip.sources import quarantine_orders
 from roundtrip.streaming.ingest import ingest_stream
 from roundtrip.streaming.snapshots import stream_account_snapshots
 from roundtrip.streaming.reports import stream_daily_performance
@@ -22,7 +23,14 @@ def test_replayed_load_adds_nothing(spark, tmp_path):
     feeds = Feeds.from_folder(spark, sf_dir("sf0.001"))
     store = Store(str(tmp_path / "store"))
     first = {r.table_name: (r.new_rows, r.total_rows) for r in ingest_batch(spark, feeds, store).collect()}
+    def sizes() -> dict[str, int]:
+        return {name: spark.read.parquet(store.path(name)).count() for name in os.listdir(store.root)}
+
+    before = sizes()
+    rejected = quarantine_orders(feeds.order_feed, feeds.order_messages)
+    assert before["quarantine"] == rejected.count() > 0
     second = {r.table_name: (r.new_rows, r.total_rows) for r in ingest_batch(spark, feeds, store).collect()}
+    assert sizes() == before
     assert set(first) == {"accounts", "account_snapshots", "executions", "stop_orders"}
     assert first["executions"][0] > 0 and first["executions"][0] == first["executions"][1]
     for name, (new, total) in second.items():

@@ -6,12 +6,14 @@ import math
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import sf_dir
 from roundtrip.operators import accounts as account_sql
 from roundtrip.operators import analytics as analytics_sql
 from roundtrip.plans import jobs
 from roundtrip.streaming.reports import stream_order_status_counts
+from roundtrip.plans import ingest
 from roundtrip.plans.ingest import Store
 
 CASES = [
@@ -55,7 +57,8 @@ def same(a: list[tuple], b: list[tuple]) -> bool:
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
 def test_job_matches_reference_sql(spark, folder, name, sql):
     d = sf_dir(folder)
-    got = rows_of(getattr(jobs, name)(spark, d))
+    job = getattr(ingest, f"{name}_job", None) or getattr(jobs, name)
+    got = rows_of(job(spark, d))
     want = duck(d, sql)
     assert len(got) == len(want)
     assert same(got, want)
@@ -66,3 +69,19 @@ def test_status_counts_stream_matches_sql(spark, tmp_path):
     got = rows_of(stream_order_status_counts(spark, d, Store(str(tmp_path / "s")))
                   .select("window_start", "status", "rows"))
     assert same(got, duck(d, analytics_sql.HOURLY_STATUS_COUNTS_SQL))
+
+
+def test_status_counts_keep_rows_that_land_out_of_order(spark, tmp_path):
+    """The newest row lands first, in a file of its own; no row is dropped."""
+    feed = spark.read.parquet(f"{sf_dir('sf0.001')}/order_feed.parquet")
+    newest = feed.agg(F.max("polled_at")).first()[0]
+    folder = str(tmp_path / "in")
+    feed.where(F.col("polled_at") == newest).coalesce(1).write.parquet(f"{folder}/order_feed.parquet")
+    store = Store(str(tmp_path / "s"))
+    stream_order_status_counts(spark, folder, store, max_files=1)
+    feed.where(F.col("polled_at") != newest).repartition(2).write.mode("append").parquet(
+        f"{folder}/order_feed.parquet")
+    got = rows_of(stream_order_status_counts(spark, folder, store, max_files=1))
+    want = rows_of(feed.groupBy(F.date_trunc("hour", "polled_at"), "status").count()
+                   .select(F.col("date_trunc(hour, polled_at)"), "status", "count"))
+    assert same(got, want)

@@ -8,6 +8,8 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from roundtrip.sources import order_message_rejects, parse_order_messages, read_order_feed
 
 GOOD = ('{"id":"o1","client_order_id":"c1","created_at":"2026-03-02T14:30:00Z",'
@@ -74,3 +76,14 @@ def test_feed_numbers(spark):
     assert set(got) == {"o1", "o4"}
     assert got["o1"].qty == Decimal("12")
     assert got["o4"].legs[0].stop_price == 95.5 and got["o4"].legs[0].qty == Decimal("5")
+
+
+def test_unreadable_legs_are_rejected(spark):
+    """Bodies made up for this test: legs as text, missing, null and empty."""
+    body = '{"id": "o%d", "account_number": "A", "status": "new", "created_at": "2026-03-02T10:00:00Z"%s}'
+    legs = [', "legs": "none"', "", ', "legs": null', ', "legs": []']
+    messages = spark.createDataFrame(
+        [(i, "trade_updates", body % (i, text)) for i, text in enumerate(legs)],
+        "msg_id long, topic string, body string").withColumn("received_at", F.current_timestamp())
+    assert [(r.msg_id, r.reason) for r in order_message_rejects(messages).collect()] == [(0, "bad_legs")]
+    assert parse_order_messages(messages).count() == 3

@@ -90,9 +90,7 @@ def held_out(doc_id: str | Column) -> Column:
 
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> SubwordModel:
     """A model of ``labels.toxic``, without the held-out documents."""
-    marked = labels.where(~held_out("doc_id")).select(F.col("doc_id").alias("labelled_id"),
-                                                      F.col("toxic").alias("label"))
-    return train(docs.join(marked, F.col("doc_id") == F.col("labelled_id")).select("doc_id", "text", "label"))
+    return train(docs, labels.where(~held_out("doc_id")), label_col="toxic")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,19 +30,22 @@ MIX = np.uint64(0x9E3779B97F4A7C15)
 MEMO_WORDS = 1_500_000
 
 
-def train(labelled: DataFrame, max_rows: int = 4_000, label_col: str = "label",
+def train(docs: DataFrame, labels: DataFrame, max_rows: int = 4_000, label_col: str = "label",
           id_col: str = "doc_id", text_col: str = "text") -> "SubwordModel":
-    """Fit a model on at most ``max_rows`` labelled texts.
+    """Fit a model on at most ``max_rows`` of ``docs`` that ``labels`` marks 0 or 1.
 
     Half the rows at most are taken from either class, by a hash of the id, so
-    that every run trains on the same ones. Rows with a null label or text are
-    left out. Without rows of both classes every score is 0.
+    that every run trains on the same ones. Null labels and texts are left
+    out. Without rows of both classes no text counts as toxic.
     """
     rows = []
     for label in (0, 1):
-        chosen = labelled.where((F.col(label_col) == label) & F.col(text_col).isNotNull()).select(
-            F.xxhash64(F.col(id_col)).alias("order"), F.col(text_col).alias("text"))
-        rows.append([row.text for row in chosen.orderBy("order", "text").limit(max_rows // 2).toLocalIterator()])
+        marked = labels.where(F.col(label_col) == label).select(F.col(id_col).alias("labelled_id"))
+        chosen = marked.distinct().orderBy(F.xxhash64("labelled_id"), "labelled_id").limit(max_rows // 2)
+        # At most half of max_rows ids, so no text needs to be moved for the join.
+        found = docs.join(F.broadcast(chosen), F.col(id_col) == F.col("labelled_id")).where(
+            F.col(text_col).isNotNull()).select(F.xxhash64("labelled_id").alias("order"), F.col(text_col).alias("text"))
+        rows.append([row.text for row in found.orderBy("order", "text").limit(max_rows // 2).toLocalIterator()])
     return SubwordModel.fit(*rows)
 
 

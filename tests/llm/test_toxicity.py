@@ -19,7 +19,8 @@ def rows(seed: int, count: int) -> list[tuple[int, str, int]]:
 
 def test_held_out_texts_and_odd_rows(spark):
     schema = "doc_id long, text string, label int"
-    model = train(spark.createDataFrame([*rows(1, 600), (-1, None, 1), (-2, "x", None)], schema))
+    known = spark.createDataFrame([*rows(1, 600), (-1, None, 1), (-2, "x", None)], schema)
+    model = train(known.select("doc_id", "text"), known.select("doc_id", "label"))
     held_out = rows(2, 300) + [(1_000, None, 0), (1_001, "", 0), (1_002, "re " * 50_000, 0)]
     scores = {r.doc_id: r.score for r in score_texts(spark.createDataFrame(held_out, schema), model).collect()}
     assert len(scores) == len(held_out) and all(0 <= s <= 1 for s in scores.values())

@@ -31,6 +31,8 @@ PLACEHOLDERS = ("<number>", "<unit>", "<name>")
 # The filter that spares documents a join has this many bits, whatever the benchmark's size.
 FILTER_BITS = 1 << 22
 MEMO_WORDS = 1_000_000
+# Words by which names of another length may shift parts of an item.
+NEARBY = 16
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = 8, min_share: float = 0.5,
@@ -39,7 +41,9 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = 8, mi
     """``doc_id``, ``check``, ``item_id``, ``share``: items found in documents.
 
     ``share`` is the part of the item's windows of ``window`` words that the
-    document has with consistent placeholders, ``min_share`` or more. Windows
+    document has with consistent placeholders, ``min_share`` or more, in the
+    whole document or around one place; so an item is found beside a variant of
+    itself, which fills the placeholders differently. Windows
     with fewer than half their words outside placeholders say too little and
     aren't used, so items of fewer than ``window`` words are never found.
     ``check`` tells apart documents with one id (see ``text_check``).
@@ -54,7 +58,10 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = 8, mi
     found = _windows(texts(docs, id_col, text_col), window, _filter(items))
     total = items.groupBy(F.col("item_id").alias("of")).agg(
         F.count_distinct("item_check", "item_place").alias("windows"))
-    pairs = found.join(items, "hash").groupBy("doc_id", "check", "item_id").agg(
+    # Where the item would start; null stands for the whole document.
+    start = F.floor((F.col("place") - F.col("item_place")) / NEARBY)
+    pairs = found.join(items, "hash").withColumn(
+        "around", F.explode(F.array(start - 1, start, F.lit(None)))).groupBy("doc_id", "check", "item_id", "around").agg(
         F.count_distinct("item_check", "item_place").alias("n"),
         F.flatten(F.collect_set(F.arrays_zip(F.col("item_values").alias("theirs"), F.col("values").alias("ours")))
                   ).alias("filled"))
@@ -63,7 +70,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = 8, mi
     return (
         pairs.where((distinct[0] == distinct[1]) & (distinct[0] == distinct[2]))
         .join(total, F.col("item_id").eqNullSafe(F.col("of")))
-        .select("doc_id", "check", "item_id", (F.col("n") / F.col("windows")).alias("share"))
+        .groupBy("doc_id", "check", "item_id").agg(F.max(F.col("n") / F.col("windows")).alias("share"))
         .where(F.col("share") >= min_share))
 
 

@@ -66,9 +66,9 @@ class StreamingBook:
     def orders(self, buckets: list[int]) -> DataFrame:
         return _history(self.spark, self.store, "order_rows", buckets)
 
-    def observations(self, buckets: list[int]) -> DataFrame | None:
+    def observations(self, buckets: list[int]) -> DataFrame:
         if not table_exists(self.spark, self.store.path("observations")):
-            return None
+            return read_account_feed(self.spark.createDataFrame([], ACCOUNT_FEED_RAW))
         return _history(self.spark, self.store, "observations", buckets)
 
     def book(self, buckets: list[int]) -> TradeBook:
@@ -84,9 +84,9 @@ class StreamingBook:
         overwrite_buckets(self.store.path("stop_orders"), book.stop_orders.withColumn("bucket", bucket))
 
     def restate_snapshots(self, buckets: list[int]) -> None:
-        observed = self.observations(buckets)
-        if not buckets or observed is None:
+        if not buckets:
             return
+        observed = self.observations(buckets)
         overwrite_buckets(self.store.path("account_snapshots"),
                           daily_snapshots(observed).withColumn("bucket", account_bucket(F.col(ACCT))))
 

@@ -19,6 +19,17 @@ from roundtrip.streaming.sources import stream_table
 ACCT = "account_number"
 
 
+def restate_trades(book: StreamingBook, buckets: list[int]) -> DataFrame:
+    """Store the closed trades of account ``buckets`` anew; returns those of all."""
+    path = book.store.path("trades_view")
+    trades = book.book(buckets).view.withColumn("bucket", account_bucket(F.col(ACCT))).withColumn(
+        "is_trade", F.lit(True))
+    # A row for each bucket, so that one whose closed trades are gone is replaced too.
+    touched = book.spark.createDataFrame([(b, False) for b in buckets], "bucket int, is_trade boolean")
+    overwrite_buckets(path, trades.unionByName(touched, allowMissingColumns=True))
+    return book.spark.read.parquet(path).where("is_trade").drop("bucket", "is_trade")
+
+
 def stream_daily_performance(spark: SparkSession, data_dir: str, store: Store,
                              from_date=DEFAULT_FROM_DATE, max_files: int | None = None,
                              trigger: dict | None = None) -> DataFrame:
@@ -30,14 +41,12 @@ def stream_daily_performance(spark: SparkSession, data_dir: str, store: Store,
     rows, and overwrites it.
     """
     sbook = StreamingBook(spark, store, from_date)
-    view_path, report_path = store.path("trades_view"), store.path("daily_performance")
+    report_path = store.path("daily_performance")
 
     def refresh(buckets: list[int]) -> None:
         if not buckets or not table_exists(spark, store.path("order_rows")):
             return
-        view = sbook.book(buckets).view
-        overwrite_buckets(view_path, view.withColumn("bucket", account_bucket(F.col(ACCT))))
-        stored = spark.read.parquet(view_path).drop("bucket")
+        stored = restate_trades(sbook, buckets)
         rp.daily_performance(rp.trades_with_counts(stored)).write.mode("overwrite").parquet(
             report_path)
 

@@ -8,13 +8,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import sf_dir
+from test_golden import at, order, row
 from roundtrip.plans.ingest import Feeds, Store, ingest_batch, two_loads
 from roundtrip.plans.book import TradeBook
 from roundtrip.plans.restate import restate_late_orders
+from roundtrip.schemas import ORDER_STREAM
 from roundtrip.sources import quarantine_orders
-from roundtrip.streaming.ingest import ingest_stream
+from roundtrip.streaming.ingest import StreamingBook, ingest_stream
 from roundtrip.streaming.snapshots import stream_account_snapshots
-from roundtrip.streaming.reports import stream_daily_performance
+from roundtrip.streaming.reports import restate_trades, stream_daily_performance
 
 EXEC_KEY = ["account_number", "execution_id"]
 
@@ -123,3 +125,16 @@ def test_stream_daily_report_equals_batch(spark, tmp_path):
     r = lambda df: sorted(tuple(round(v, 9) if isinstance(v, float) else v for v in row)
                           for row in df.select(*cols).collect())
     assert r(got) == r(want)
+
+
+def test_trade_that_a_late_fill_over_closes_leaves_the_stored_trades(spark, tmp_path):
+    """Made-up orders, before any account observation."""
+    book = StreamingBook(spark, Store(str(tmp_path / "late")))
+
+    def arrive(*orders) -> int:
+        rows = spark.createDataFrame([row(o, at(3, 3, 1)) for o in orders], ORDER_STREAM)
+        return restate_trades(book, book.append_orders(rows)).count()
+
+    assert arrive(order("o1", at(3, 2, 14), "AAA", "buy_to_open", 10, 100.0),
+                  order("o2", at(3, 2, 16), "AAA", "sell_to_close", 10, 110.0)) == 1
+    assert arrive(order("o3", at(3, 2, 15), "AAA", "sell_to_close", 5, 105.0)) == 0

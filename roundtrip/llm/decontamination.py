@@ -31,8 +31,9 @@ PLACEHOLDERS = ("<number>", "<unit>", "<name>")
 # The filter that spares documents a join has this many bits, whatever the benchmark's size.
 FILTER_BITS = 1 << 22
 MEMO_WORDS = 1_000_000
-# Words by which names of another length may shift parts of an item.
-NEARBY = 16
+# Words by which names of another length may shift parts of an item. Small shifts keep apart
+# phrases that an item repeats with other values.
+NEARBY = (4, 16)
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = 8, min_share: float = 0.5,
@@ -58,10 +59,12 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = 8, mi
     found = _windows(texts(docs, id_col, text_col), window, _filter(items))
     total = items.groupBy(F.col("item_id").alias("of")).agg(
         F.count_distinct("item_check", "item_place").alias("windows"))
-    # Where the item would start; null stands for the whole document.
-    start = F.floor((F.col("place") - F.col("item_place")) / NEARBY)
-    pairs = found.join(items, "hash").withColumn(
-        "around", F.explode(F.array(start - 1, start, F.lit(None)))).groupBy("doc_id", "check", "item_id", "around").agg(
+    # Where the item would start, exactly or nearly; 0 words stand for the whole document.
+    start = F.col("place") - F.col("item_place")
+    around = [(0, F.lit(0)), (1, start)] + [
+        (words, F.floor(start / words) - before) for words in NEARBY for before in (0, 1)]
+    pairs = found.join(items, "hash").withColumn("around", F.explode(F.array(*[
+        F.struct(F.lit(words).alias("words"), at.cast("long").alias("at")) for words, at in around]))).groupBy("doc_id", "check", "item_id", "around").agg(
         F.count_distinct("item_check", "item_place").alias("n"),
         F.flatten(F.collect_set(F.arrays_zip(F.col("item_values").alias("theirs"), F.col("values").alias("ours")))
                   ).alias("filled"))

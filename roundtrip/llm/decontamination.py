@@ -45,18 +45,22 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = 8, mi
     document has with consistent placeholders, ``min_share`` or more, in the
     whole document or around one place; so an item is found beside a variant of
     itself, which fills the placeholders differently. Windows
-    with fewer than half their words outside placeholders say too little and
-    aren't used, so items of fewer than ``window`` words are never found.
+    with fewer than half their words outside placeholders say too little, so they
+    are compared word for word, and so are items of fewer than ``window`` words,
+    each as a whole.
     ``check`` tells apart documents with one id (see ``text_check``).
 
     Null texts are empty. Repeated rows are found once. Items that share an id
     count as one. Empty tables give no rows.
     """
-    items = _windows(texts(benchmark, item_col, item_text_col), window, None)
+    source = texts(benchmark, item_col, item_text_col)
+    items = _windows(source, window, None)
     items = stored(items.select("hash", F.col("doc_id").alias("item_id"), F.col("place").alias("item_place"),
                                 F.col("values").alias("item_values"), F.col("check").alias("item_check")).distinct(),
                    "benchmark-windows")
-    found = _windows(texts(docs, id_col, text_col), window, _filter(items))
+    length = F.size(F.split(F.trim("text"), r"(?U)\s+"))
+    short = [row.n for row in source.select(length.alias("n")).where(F.col("n") < window).distinct().collect()]
+    found = _windows(texts(docs, id_col, text_col), window, _filter(items), short)
     total = items.groupBy(F.col("item_id").alias("of")).agg(
         F.count_distinct("item_check", "item_place").alias("windows"))
     # Where the item would start, exactly or nearly; 0 words stand for the whole document.
@@ -88,8 +92,11 @@ def _filter(items: DataFrame) -> np.ndarray:
     return bits.view(np.uint8)
 
 
-def _windows(source: DataFrame, window: int, only: np.ndarray | None) -> DataFrame:
-    """Hashed windows of placeholders and words, and what fills the placeholders."""
+def _windows(source: DataFrame, window: int, only: np.ndarray | None, short: list[int] = []) -> DataFrame:
+    """Hashed windows of placeholders and words, and what fills the placeholders.
+
+    ``short`` lists further lengths of which windows are taken word for word.
+    """
     schema = T.StructType([
         T.StructField("hash", T.LongType()), source.schema["doc_id"], T.StructField("check", T.LongType()),
         T.StructField("place", T.LongType()), T.StructField("values", T.ArrayType(T.StringType()))])
@@ -101,7 +108,7 @@ def _windows(source: DataFrame, window: int, only: np.ndarray | None) -> DataFra
             ids, checks = batch["doc_id"].to_pylist(), batch["check"].to_pylist()
             rows = [(value, ids[i], checks[i], place, values)
                     for i, text in enumerate(batch["text"].to_pylist())
-                    for value, place, values in reader.windows(text, only)]
+                    for value, place, values in reader.windows(text, only, short)]
             if rows:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(column, field.type) for column, field in zip(zip(*rows), arrow)], schema=arrow)
@@ -116,21 +123,29 @@ class TemplateReader:
         self._window = window
         self._powers = np.full(window, BASE, np.uint64).cumprod()
         self._known: dict[str, int] = {}
-        # By spelling: hash inside a sentence, at its start, and whether it ends one.
-        self._hashes = np.zeros((2, 1 << 12), np.uint64)
+        # By spelling: hash inside a sentence, at its start, and of the word itself; whether it ends one.
+        self._hashes = np.zeros((3, 1 << 12), np.uint64)
         self._ends = np.zeros(1 << 12, bool)
         self._marks = np.array([xxhash.xxh64_intdigest(mark) for mark in PLACEHOLDERS], np.uint64)
 
-    def windows(self, text: str, only: np.ndarray | None) -> Iterator[tuple[int, int, list[str]]]:
+    def windows(self, text: str, only: np.ndarray | None, short: list[int]) -> Iterator[tuple[int, int, list[str]]]:
         """Hash, first word and placeholder values of windows, or of those in ``only``."""
         words = text.split()
-        if len(words) < self._window:
+        if not words:
             return
         if len(self._known) > MEMO_WORDS:
             self._known.clear()
         for word in set(words).difference(self._known):
             self._learn(word)
         index = np.array([self._known[word] for word in words])
+        plain = self._hashes[2][index]
+        if only is None and len(words) < self._window:
+            yield int(self._sums(plain, len(words), True).view(np.int64)[0]), 0, []
+            return
+        for length in short:
+            yield from self._literal(plain, length, only)
+        if len(words) < self._window:
+            return
         starts = np.concatenate([[True], self._ends[index[:-1]]])
         hashes = np.where(starts, self._hashes[1][index], self._hashes[0][index])
         # A unit is one only after a number.
@@ -139,21 +154,36 @@ class TemplateReader:
             alone = unit & ~np.concatenate([[False], hashes[:-1] == self._marks[0]])
             for i in np.flatnonzero(alone):
                 hashes[i] = xxhash.xxh64_intdigest(_bare(words[i]).lower())
-        count = len(words) - self._window + 1
-        sums = np.zeros(count, np.uint64)
-        for i, power in enumerate(self._powers):
-            sums += hashes[i:i + count] * power
-        sums ^= sums >> np.uint64(31)
+        sums = self._sums(hashes, self._window, False)
         literal = np.concatenate([[0], (~np.isin(hashes, self._marks)).cumsum()])
         useful = (literal[self._window:] - literal[:-self._window]) * 2 >= self._window
-        if only is not None:
-            place = sums % np.uint64(FILTER_BITS)
-            useful &= (only[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+        if only is None:
+            exact = self._sums(plain, self._window, True).view(np.int64)
+            yield from ((int(exact[at]), at, []) for at in np.flatnonzero(~useful).tolist())
+        else:
+            # An item's first word may be a name here and none there, so all windows are looked up.
+            yield from self._literal(plain, self._window, only)
+            useful &= _among(sums, only)
         for at in np.flatnonzero(useful).tolist():
             inside = hashes[at:at + self._window]
             yield (int(sums[at:at + 1].view(np.int64)[0]), at,
                    [_bare(words[at + i]).lower() for i in np.flatnonzero(np.isin(inside, self._marks))])
 
+    def _literal(self, plain: np.ndarray, length: int, only: np.ndarray) -> Iterator[tuple[int, int, list[str]]]:
+        """Windows of ``length`` words in ``only``, word for word."""
+        if 0 < length <= len(plain):
+            sums = self._sums(plain, length, True)
+            for at in np.flatnonzero(_among(sums, only)).tolist():
+                yield int(sums[at:at + 1].view(np.int64)[0]), at, []
+
+    def _sums(self, hashes: np.ndarray, length: int, literal: bool) -> np.ndarray:
+        """A hash for every ``length`` words in a row; literal ones differ from templates."""
+        count = len(hashes) - length + 1
+        sums = np.full(count, length if literal else 0, np.uint64)
+        for i, power in enumerate(self._powers[:length]):
+            sums += hashes[i:i + count] * power
+        return sums ^ sums >> np.uint64(31)
+
     def _learn(self, word: str) -> None:
         bare = _bare(word)
         plain = xxhash.xxh64_intdigest(bare.lower())
@@ -169,10 +199,16 @@ class TemplateReader:
             self._hashes = np.concatenate([self._hashes, np.zeros_like(self._hashes)], axis=1)
             self._ends = np.concatenate([self._ends, np.zeros_like(self._ends)])
         self._known[word] = at
-        self._hashes[:, at] = inside, start
+        self._hashes[:, at] = inside, start, plain
         self._ends[at] = word.rstrip("\"')]")[-1:] in (".", "!", "?", ":")
 
 
+def _among(sums: np.ndarray, only: np.ndarray) -> np.ndarray:
+    """Which hashes have their bit in ``only``."""
+    place = sums % np.uint64(FILTER_BITS)
+    return (only[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+
+
 def _bare(word: str) -> str:
     """``word`` without the punctuation around it."""
     return word.strip(".,;:!?\"'()[]{}") or word

@@ -20,10 +20,16 @@ from roundtrip.llm.simhash import near_copies
 from roundtrip.llm.toxicity import score_texts
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """``docs`` whose id isn't among ``ids``."""
-    gone = ids.select(F.col("doc_id").alias("gone_id")).distinct()
-    return docs.join(gone, F.col("doc_id").eqNullSafe(F.col("gone_id")), "left_anti")
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with a ``key`` of id and text, as ids may be null or repeated."""
+    return docs.withColumn("key", F.struct("doc_id", tables.text_check(tables.filled("text")).alias("check")))
+
+
+def _without(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """``docs`` whose id and text aren't among ``keys`` (``doc_id``, ``check``)."""
+    gone = keys.select(F.col("doc_id").alias("gone_id"), F.col("check").alias("gone_check")).distinct()
+    same = F.col("doc_id").eqNullSafe(F.col("gone_id")) & (F.col("key.check") == F.col("gone_check"))
+    return _keyed(docs).join(gone, same, "left_anti").drop("key")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,7 +39,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     third left out.
     """
     model = queries.toxicity_model(tables.read(spark, sf_dir, "documents"), tables.read(spark, sf_dir, "labels"))
-    return _without(docs, score_texts(docs, model).where(F.col("score") >= queries.TOXIC))
+    scores = score_texts(_keyed(docs), model, id_col="key")
+    return _without(docs, scores.where(F.col("score") >= queries.TOXIC).select("doc_id.*"))
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,8 +53,8 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of every group of near copies, the document with the smallest id."""
-    groups = near_copies(docs, shingle_words=3, max_bits=3)
-    return _without(docs, groups.where(F.col("doc_id") != F.col("component_id")))
+    groups = near_copies(_keyed(docs), shingle_words=3, max_bits=3, id_col="key")
+    return _without(docs, groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id.*"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

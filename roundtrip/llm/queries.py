@@ -11,14 +11,20 @@ from roundtrip.llm.decontamination import benchmark_matches
 from roundtrip.llm.license_scan import scan_licenses
 from roundtrip.llm.line_dedup import remove_repeated_lines
 from roundtrip.llm.packing import pack_documents
+from roundtrip.llm.periodic_runs import collapse_runs
+from roundtrip.llm.ranked_search import search
 from roundtrip.llm.repeated_strings import remove_repeated_strings
 from roundtrip.llm.secret_scan import PATTERNS, scan_secrets
 from roundtrip.llm.simhash import near_copies
 from roundtrip.llm.toxicity import SubwordModel, score_texts, train
+from roundtrip.llm.url_filter import Rule, judge_urls
 from roundtrip.llm.vector_search import best_products
 
 # Score from which a document counts as toxic.
 TOXIC = 0.7
+# Whole domains and sections of sites that are known to be wanted or not.
+URL_RULES = [Rule("net/", block=True), Rule("example.net/en/", block=False),
+             Rule("example.com/de/", block=True), Rule("org/fr/", block=False)]
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,3 +116,25 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     whole = vectors.where(finite).withColumn("vector", F.transform("vector", lambda x: F.floor(x * 256)))
     best = best_products(whole, whole.where(F.col("id") % 50 == 0), k=5)
     return best.select("query_id", "rank", F.col("vector_id").alias("vec_id"), "score")
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page is allowed, by the rules or by pages like it."""
+    judged = judge_urls(tables.read(spark, data_dir, "pages"), URL_RULES)
+    return judged.select("page_id", "host", "path", "rule",
+                         F.when("blocked", "block").otherwise("allow").alias("verdict"), "template", "purity")
+
+
+def documents_for_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that share most with each benchmark item."""
+    return search(tables.read(spark, data_dir, "documents"), tables.read(spark, data_dir, "benchmark"), k=50)
+
+
+def run_summaries(docs: DataFrame) -> DataFrame:
+    """For every document, its runs: how many, the longest, and checksums of all and of what is left."""
+    longest = F.array_min(F.transform("runs", lambda r: F.struct((-r.length).alias("less"), r.start, r.period)))
+    lines = F.transform("runs", lambda r: F.concat(r.start, F.lit(","), r.length, F.lit(","), r.period, F.lit("\n")))
+    return collapse_runs(docs).withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "longest.start", (-F.col("longest.less")).alias("length"),
+        "longest.period", F.expr("-1000 * longest.less div longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))

@@ -122,7 +122,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page is allowed, by the rules or by pages like it."""
     judged = judge_urls(tables.read(spark, data_dir, "pages"), URL_RULES)
     return judged.select("page_id", "host", "path", "rule",
-                         F.when("blocked", "block").otherwise("allow").alias("verdict"), "template", "purity")
+                         F.when(F.col("blocked"), "block").otherwise("allow").alias("verdict"), "template", "purity")
 
 
 def documents_for_items(spark: SparkSession, data_dir: str) -> DataFrame:

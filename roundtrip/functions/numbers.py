@@ -51,3 +51,20 @@ def to_double(text: Column, checked: bool = False) -> Column:
     """Readable number text as double, otherwise null."""
     value = F.trim(text).try_cast("double")
     return value if checked else F.when(is_number_text(text), value)
+
+
+THOUSANDS = r"^\s*[+-]?[1-9][0-9]{0,2}(,[0-9]{3})+(\.[0-9]*)?([eE][+-]?[0-9]+)?\s*$"
+DECIMAL_COMMA = r"^\s*[+-]?[0-9]+,[0-9]+([eE][+-]?[0-9]+)?\s*$"
+
+
+def repaired_number(text: Column) -> Column:
+    """Number text with the broker's known faults mended, else as it is.
+
+    Blank text becomes null. Commas that split whole digits into thousands are
+    dropped; any other single comma between digits is a decimal point.
+    """
+    return (F.when(is_number_text(text), text)
+            .when(text.rlike(r"^\s*$"), F.lit(None).cast("string"))
+            .when(text.rlike(THOUSANDS), F.replace(text, F.lit(","), F.lit("")))
+            .when(text.rlike(DECIMAL_COMMA), F.replace(text, F.lit(","), F.lit(".")))
+            .otherwise(text))

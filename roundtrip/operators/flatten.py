@@ -1,10 +1,10 @@
 """From polled order versions to matching candidates.
 
 ``flatten_orders`` turns every order and each of its legs into a row.
-``select_fills`` and ``select_stops`` pick one version per order (the
-earliest polled one that qualifies). All steps are narrow projections or
-partially aggregated group-bys, so duplicate versions are collapsed map-side
-before anything is shuffled.
+``select_candidates`` picks one version per order for the fills and one for
+the stops (the earliest polled one that qualifies). All steps are narrow
+projections or partially aggregated group-bys, so duplicate versions are
+collapsed map-side before anything is shuffled.
 """
 
 from __future__ import annotations
@@ -68,64 +68,10 @@ def flatten_orders(stream: DataFrame) -> DataFrame:
     ).select(*FLAT_COLUMNS)
 
 
-def _earliest_version(rows: DataFrame, key: list[str], keep: list[str]) -> DataFrame:
-    """Per key, the row with the least ``polled_at`` (ties: least ``msg_id``,
-    then the least remaining values, so the choice is deterministic).
-
-    A ``min`` over a struct is a declarative aggregate, so Spark combines
-    duplicates map-side before the shuffle.
-    """
-    rest = [c for c in keep if c not in key and c not in ("polled_at", "msg_id")]
-    best = F.min(F.struct(F.col("polled_at"), F.col("msg_id"),
-                          *[F.col(c) for c in rest])).alias("_v")
-    return rows.groupBy(*key).agg(best).select(
-        *key, *[F.col(f"_v.{c}").alias(c) for c in ["polled_at", "msg_id"] + rest])
-
-
 def _since(created_at: Column, from_date: str | dt.date) -> Column:
     return utc_date(created_at) >= F.lit(as_date(from_date))
 
 
-def selected_fills(flat: DataFrame, from_date: str | dt.date) -> DataFrame:
-    """``select_fills`` plus the chosen version's ``order_type`` and ``polled_at``."""
-    candidates = flat.where(
-        (F.col("status") == "filled") & F.col("symbol").isNotNull()
-        & F.col("created_at").isNotNull() & _since(F.col("created_at"), from_date))
-    keep = ["order_id", "client_order_id", "parent_order_id", "leg_pos",
-            "created_at", "filled_at", "filled_avg_price", "filled_qty",
-            "status", "symbol", "side", "position_intent", "order_type",
-            "polled_at", "msg_id"]
-    picked = _earliest_version(candidates, ["account_number", "order_id"], keep)
-    return picked.select(
-        "account_number",
-        F.col("order_id").alias("execution_id"),
-        F.col("client_order_id").alias("order_id"),
-        "parent_order_id",
-        F.coalesce("parent_order_id", "order_id").alias("top_order_id"),
-        "leg_pos", "created_at", "filled_at", "filled_avg_price", "filled_qty",
-        "status", "symbol", "side", "position_intent", "order_type", "polled_at")
-
-
-def select_fills(flat: DataFrame, from_date: str | dt.date) -> DataFrame:
-    """Completely filled orders and legs created since ``from_date`` (UTC),
-    one row per account and order id, from the earliest-polled filled version.
-    Partial fills never count."""
-    return selected_fills(flat, from_date).select(*FILL_COLUMNS)
-
-
-def select_stops(flat: DataFrame, from_date: str | dt.date) -> DataFrame:
-    """Stop orders (order type exactly ``stop``) of any status created since
-    ``from_date``, one row per account and order id, earliest-polled version."""
-    candidates = flat.where(
-        (F.col("order_type") == "stop") & F.col("symbol").isNotNull()
-        & F.col("created_at").isNotNull() & _since(F.col("created_at"), from_date))
-    keep = ["order_id", "created_at", "stop_price", "qty", "symbol", "side",
-            "type", "status", "polled_at", "msg_id"]
-    picked = _earliest_version(candidates, ["account_number", "order_id"], keep)
-    return picked.select("account_number", F.col("order_id").alias("id"),
-                         *STOP_COLUMNS[2:])
-
-
 _FILL_KEEP = ["client_order_id", "parent_order_id", "leg_pos", "created_at", "filled_at",
               "filled_avg_price", "filled_qty", "status", "symbol", "side",
               "position_intent", "order_type"]
@@ -155,8 +101,14 @@ def select_candidates(flat: DataFrame, from_date: str | dt.date) -> DataFrame:
                  version(is_stop, _STOP_KEEP).alias("stop")))
 
 
+def merge_candidates(candidates: DataFrame) -> DataFrame:
+    """Candidates selected from parts of the order stream, as if from the whole."""
+    return candidates.groupBy("account_number", "order_id").agg(
+        F.min("fill").alias("fill"), F.min("stop").alias("stop"))
+
+
 def fills_of(candidates: DataFrame) -> DataFrame:
-    """``select_fills`` rows (plus order type and polled time) from candidates."""
+    """Completely filled orders and legs, one row per order. Partial fills never count."""
     def f(c: str) -> Column:
         return F.col(f"fill.{c}")
 
@@ -170,7 +122,7 @@ def fills_of(candidates: DataFrame) -> DataFrame:
 
 
 def stops_of(candidates: DataFrame) -> DataFrame:
-    """``select_stops`` rows from candidates."""
+    """Stop orders (order type exactly ``stop``) of any status, one row per order."""
     return candidates.where(F.col("stop").isNotNull()).select(
         "account_number", F.col("order_id").alias("id"),
         *[F.col(f"stop.{c}").alias(c) for c in STOP_COLUMNS[2:]])

@@ -39,16 +39,19 @@ Stop allocation
     capacity is used up, and any overshoot is discarded. The overshoot makes
     this a renewal process rather than a prefix sum, so it runs as one
     streaming pass over narrow rows sorted by (account, symbol): only the
-    current symbol's trade queue is held in memory, never its stops.
+    current symbol's trade queue is held in memory, never its stops. Where a
+    trade is used up is searched in the stops' running sums.
 """
 
 from __future__ import annotations
 
 from typing import Iterator
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from roundtrip.functions.calendar import utc_date
@@ -59,6 +62,8 @@ ACCT = "account_number"
 # Chunk of the two-level scans: the UTC day of the fill; fills without a
 # time form the first chunk.
 NULL_DAY = "0001-01-01"
+# Stands for no trade while stops are allocated; trades count from 1.
+NO_TRADE = 0
 
 
 def matching_key() -> Column:
@@ -79,16 +84,17 @@ def _wide(c: Column) -> Column:
     return c.cast(SUM_QTY_TYPE)
 
 
-def positions(classified: DataFrame) -> DataFrame:
+def positions(classified: DataFrame, by: tuple[str, ...] = ("symbol",)) -> DataFrame:
     """Classified fills with ``pos_before``, ``position_after`` and epochs.
 
     Adds: ``mkey`` (matching order), ``qty0`` (null quantity as 0),
     ``pos_before``, ``position_after``, ``is_start`` (an open on a flat or
     unseen symbol), and ``epoch`` = struct(mkey, execution_id,
     parent_order_id) of the latest start at or before the fill in its
-    account and symbol (null before the first open).
+    account and symbol (null before the first open). ``by`` names the columns
+    that keep positions of an account apart.
     """
-    keys = [ACCT, "symbol"]
+    keys = [ACCT, *by]
     qty0 = F.coalesce(F.col("filled_qty"), F.lit(0).cast(QTY_TYPE))
     fills = classified.withColumns({
         "mkey": matching_key(),
@@ -147,15 +153,13 @@ def positions(classified: DataFrame) -> DataFrame:
                   "l_epoch", "prev_epoch", "delta"))
 
 
-def running_position(classified: DataFrame) -> DataFrame:
-    """Position of each account and symbol right after every fill."""
-    return positions(classified).select(ACCT, "execution_id", "symbol", "position_after")
+def open_positions(fills: DataFrame) -> DataFrame:
+    """Symbols whose position after their last fill is still above zero.
 
-
-def open_positions(classified: DataFrame) -> DataFrame:
-    """Symbols whose position after their last fill is still above zero."""
+    ``fills`` come from ``positions`` or ``assign_trade_ids``.
+    """
     last = F.max(F.struct("mkey", "position_after", "filled_at")).alias("_last")
-    return (positions(classified).groupBy(ACCT, "symbol").agg(last)
+    return (fills.groupBy(ACCT, "symbol").agg(last)
             .where(F.col("_last.position_after") > 0)
             .select(ACCT, "symbol",
                     F.col("_last.position_after").alias("open_qty"),
@@ -287,44 +291,89 @@ _ALLOC_SCHEMA = StructType([
 ])
 
 
-def _allocate_sorted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _allocate_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Allocate stops over rows sorted by (account, symbol, kind, order).
 
     Per key the capacities (kind 0, by trade id) arrive before the stops
-    (kind 1, by creation time then id), so a single pass keeps only the
-    current key's trade queue in memory while stops stream through; rows
-    never have to be gathered per key.
+    (kind 1, by creation time then id). A single pass keeps only the current
+    key's trade queue in memory, and looks up in the running sums of the stops
+    where each trade is used up: the work in Python follows the trades.
     """
+    queue = _TradeQueue()
+    schema = to_arrow_schema(_ALLOC_SCHEMA)
     key = None
-    queue: list[list] = []  # trade id and its remaining quantity
-    head = 0
     for batch in batches:
-        accts, ids, trades = [], [], []
-        for acct, symbol, kind, trade_id, qty, stop_id in zip(
-                batch[ACCT], batch["symbol"], batch["kind"], batch["trade_id"],
-                batch["qty"], batch["id"]):
-            if (acct, symbol) != key:
-                key, queue, head = (acct, symbol), [], 0
-            if kind == 0:
-                queue.append([int(trade_id), qty])
-                continue
-            accts.append(acct)
-            ids.append(stop_id)
-            if head >= len(queue):
-                trades.append(None)
-                continue
-            entry = queue[head]
-            trades.append(entry[0])
-            entry[1] -= qty
-            if entry[1] <= 0:
-                head += 1
-        yield pd.DataFrame({ACCT: pd.Series(accts, dtype="object"),
-                            "id": pd.Series(ids, dtype="object"),
-                            "trade_id": pd.Series(trades, dtype="object")})
+        kinds = batch["kind"].to_numpy()
+        quantities, trade_ids = _units(batch["qty"]), batch["trade_id"].to_numpy(zero_copy_only=False)
+        changes = np.flatnonzero(np.concatenate([[True], _changes(batch[ACCT]) | _changes(batch["symbol"])
+                                                 | (np.diff(kinds) != 0)])) if len(batch) else []
+        trades = np.zeros(len(batch), np.int64)
+        for start, end in zip(changes, [*changes[1:], len(batch)]):
+            found = batch[ACCT][start].as_py(), batch["symbol"][start].as_py()
+            if found != key:
+                key, queue = found, _TradeQueue()
+            if kinds[start] == 0:
+                queue.add(trade_ids[start:end].astype(np.int64).tolist(), quantities[start:end].tolist())
+            else:
+                trades[start:end] = queue.allocate(quantities[start:end])
+        stops = np.flatnonzero(kinds == 1)
+        taken = trades[stops]
+        yield pa.RecordBatch.from_arrays(
+            [batch[ACCT].take(pa.array(stops)), batch["id"].take(pa.array(stops)),
+             pa.array(taken, mask=taken == NO_TRADE)], schema=schema)
+
+
+class _TradeQueue:
+    """Trades of one account and symbol, used up by stops in turn."""
+
+    def __init__(self):
+        self._trades: list[int] = []
+        self._left: list[int] = []
+        self._head = 0
+
+    def add(self, trades: list[int], capacities: list[int]) -> None:
+        self._trades += trades
+        self._left += capacities
+
+    def allocate(self, stops: np.ndarray) -> np.ndarray:
+        """The trade of each stop; the last of a trade's stops may exceed what is left of it."""
+        trades = np.full(len(stops), NO_TRADE)
+        sums = stops.cumsum()
+        rising = bool((stops >= 0).all())
+        start, used = 0, 0
+        while start < len(stops) and self._head < len(self._trades):
+            goal = used + self._left[self._head]
+            if rising:
+                last = max(start, int(np.searchsorted(sums, goal)))
+            else:
+                enough = sums[start:] >= goal
+                last = start + int(enough.argmax()) if enough.any() else len(stops)
+            trades[start:last + 1] = self._trades[self._head]
+            if last >= len(stops):
+                self._left[self._head] = goal - int(sums[-1])
+                break
+            self._head += 1
+            start, used = last + 1, int(sums[last])
+        return trades
+
+
+def _changes(column: pa.Array) -> np.ndarray:
+    """Whether each value but the first differs from the one before it."""
+    codes = column.dictionary_encode().indices.fill_null(-1).to_numpy()
+    return np.diff(codes) != 0
+
+
+def _units(quantities: pa.Array) -> np.ndarray:
+    """Exact quantities in billionths: 64-bit integers, or Python's where their sum may not fit."""
+    low_high = np.frombuffer(quantities.buffers()[1], np.int64)[2 * quantities.offset:][:2 * len(quantities)]
+    low, high = low_high[::2], low_high[1::2]
+    if (high == low >> 63).all() and np.abs(low.astype(np.float64)).sum() < 2 ** 62:
+        return low
+    return high.astype(object) * 2 ** 64 + low.view(np.uint64).astype(object)
 
 
 def _quantity(c: Column) -> Column:
-    """Quantities reach Python as exact decimals."""
+    """Quantities reach Python as exact decimals, never null."""
     return F.coalesce(c, F.lit(0)).cast(QTY_TYPE)
 
 
@@ -348,7 +397,7 @@ def allocate_stops(stops: DataFrame, capacity: DataFrame) -> DataFrame:
     rows = (caps.unionByName(narrow)
             .repartition(ACCT, "symbol")
             .sortWithinPartitions(ACCT, "symbol", "kind", "trade_id", "has_time", "t", "id"))
-    return rows.mapInPandas(_allocate_sorted, schema=_ALLOC_SCHEMA)
+    return rows.mapInArrow(_allocate_sorted, schema=_ALLOC_SCHEMA)
 
 
 def allocated_stops(stops: DataFrame, capacity: DataFrame) -> DataFrame:

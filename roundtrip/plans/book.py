@@ -20,6 +20,7 @@ from roundtrip.operators import ledger as lg
 from roundtrip.operators import matching as mt
 from roundtrip.operators import metrics as me
 from roundtrip.operators import reports as rp
+from roundtrip.operators.lots import matched_lots
 from roundtrip.schemas import EXECUTIONS, STOP_ORDERS
 from roundtrip.session import cut_lineage
 from roundtrip.sources import load_table, order_stream, read_account_feed
@@ -55,13 +56,16 @@ class TradeBook:
 
     ``orders`` is a typed order stream (see ``roundtrip.sources``);
     ``observations`` are typed account observations, ``registry`` the
-    stored account registry.
+    stored account registry. ``candidates`` may be given in place of orders,
+    if versions were selected before.
     """
 
-    def __init__(self, orders: DataFrame, observations: DataFrame | None = None,
+    def __init__(self, orders: DataFrame | None, observations: DataFrame | None = None,
                  registry: DataFrame | None = None,
                  from_date: str | dt.date = DEFAULT_FROM_DATE,
-                 checkpoint: bool = True):
+                 checkpoint: bool = True, candidates: DataFrame | None = None):
+        if candidates is not None:
+            self.candidates = candidates
         self.orders = orders
         self._observations = observations
         self._registry = registry
@@ -131,10 +135,6 @@ class TradeBook:
     def flat(self) -> DataFrame:
         return fl.flatten_orders(self.orders)
 
-    @cached_property
-    def selected_fills(self) -> DataFrame:
-        return fl.selected_fills(self.flat, self.from_date)
-
     def _cut(self, df: DataFrame) -> DataFrame:
         """Materialise a stage that feeds many branches.
 
@@ -215,6 +215,12 @@ class TradeBook:
     def view(self) -> DataFrame:
         return me.trades_view(self.closed)
 
+    # ---------------------------------------------------------------- lots
+    @cached_property
+    def lots(self) -> DataFrame:
+        """Closes matched to the opens they used up, and opens left over, materialised."""
+        return self._cut(matched_lots(self.classified))
+
     # ------------------------------------------------------------- reports
     @cached_property
     def counts(self) -> DataFrame:

@@ -18,9 +18,9 @@ from roundtrip.operators import matching as mt
 from roundtrip.operators import quality as qa
 from roundtrip.plans.book import DEFAULT_FROM_DATE, TradeBook
 from roundtrip.schemas import (
-    ACCOUNTS, ACCOUNT_SNAPSHOTS, EXECUTIONS, LOAD_REPORT, QUARANTINE, STOP_ORDERS)
+    ACCOUNTS, ACCOUNT_SNAPSHOTS, EXECUTIONS, LOAD_REPORT, REJECTED_ORDERS, STOP_ORDERS)
 from roundtrip.session import fresh_dir
-from roundtrip.sources import load_table, order_stream, quarantine_orders, read_account_feed
+from roundtrip.sources import load_table, order_stream, read_account_feed, rejected_orders
 from roundtrip.operators.accounts import daily_snapshots, new_accounts
 from roundtrip.sources.tables import count_rows, insert_if_absent, insert_surplus, read_table, table_exists
 
@@ -69,6 +69,15 @@ class Feeds:
                      self.order_messages.where(F.col("received_at") < F.lit(instant)),
                      self.account_feed, self.registry)
 
+    def landed(self, since: dt.datetime | None, until: dt.datetime | None) -> "Feeds":
+        """Rows polled, received or observed from ``since`` on and before ``until`` (null: no limit)."""
+        def part(rows: DataFrame, time: str) -> DataFrame:
+            rows = rows if since is None else rows.where(F.col(time) >= F.lit(since))
+            return rows if until is None else rows.where(F.col(time) < F.lit(until))
+
+        return Feeds(part(self.order_feed, "polled_at"), part(self.order_messages, "received_at"),
+                     part(self.account_feed, "observed_at"), self.registry)
+
     def book(self, from_date=DEFAULT_FROM_DATE) -> TradeBook:
         return TradeBook(order_stream(self.order_feed, self.order_messages),
                          read_account_feed(self.account_feed), self.registry, from_date)
@@ -91,7 +100,7 @@ def ingest_batch(spark: SparkSession, feeds: Feeds, store: Store,
 
     # Quarantine and rejects are kept; a replay adds nothing to them.
     insert_surplus(spark, store.path("quarantine"),
-                   quarantine_orders(feeds.order_feed, feeds.order_messages), QUARANTINE)
+                   rejected_orders(feeds.order_feed, feeds.order_messages), REJECTED_ORDERS)
     rejects = _rejected_fills(book)
     insert_if_absent(spark, store.path("rejected_fills"), rejects,
                      ["account_number", "execution_id"], rejects.schema)

@@ -13,12 +13,15 @@ from pyspark.sql import functions as F
 
 from roundtrip.operators import accounts as acc
 from roundtrip.operators import analytics as an
+from roundtrip.operators import equity as eq
 from roundtrip.operators import flatten as fl
 from roundtrip.operators import ledger as lg
+from roundtrip.operators import lots
 from roundtrip.operators import matching as mt
 from roundtrip.operators import quality as qa
 from roundtrip.operators import reports as rp
 from roundtrip.operators.components import leg_components as _leg_components
+from roundtrip.operators.simulation import simulate_drawdowns as _simulate
 from roundtrip.plans.book import TradeBook
 from roundtrip.sources import (
     load_table, order_stream, quarantine_orders as _quarantine, read_account_feed as _read_af)
@@ -83,11 +86,12 @@ def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 # ----------------------------------------------------------------- matching
 
 def running_position(spark: SparkSession, data_dir: str) -> DataFrame:
-    return mt.running_position(_book(spark, data_dir).classified)
+    return _book(spark, data_dir).assigned.select(
+        "account_number", "execution_id", "symbol", "position_after")
 
 
 def open_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return mt.open_positions(_book(spark, data_dir).classified)
+    return mt.open_positions(_book(spark, data_dir).assigned)
 
 
 def assign_trade_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -247,6 +251,26 @@ def approx_fill_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     return an.approx_fill_latency(_book(spark, data_dir).candidate_fills)
 
 
+# ------------------------------------------------------------ profit, equity
+
+def realised_lots(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lots.realised_lots(_book(spark, data_dir).lots)
+
+
+def daily_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    book = _book(spark, data_dir)
+    return eq.daily_exposure(book.snapshots, book.assigned, book.fills, book.from_date)
+
+
+def reconcile_equity(spark: SparkSession, data_dir: str) -> DataFrame:
+    book = _book(spark, data_dir)
+    return eq.reconcile_equity(book.observations, lots.realised_lots(book.lots), book.from_date)
+
+
+def simulate_drawdowns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _simulate(_book(spark, data_dir).view)
+
+
 # ------------------------------------------------------------------ quality
 
 def _stored(book: TradeBook) -> dict[str, DataFrame]:

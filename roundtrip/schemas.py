@@ -115,6 +115,13 @@ QUARANTINE = StructType([
     StructField("reason", StringType()),
 ])
 
+# The same rows with what landed, in the column of its source.
+REJECTED_ORDERS = StructType([
+    *QUARANTINE.fields,
+    StructField("order_feed", ORDER_FEED_RAW),
+    StructField("order_messages", ORDER_MESSAGES_RAW),
+])
+
 BUILD_REPORT = StructType([
     StructField("model", StringType()),
     StructField("rows", LongType()),
@@ -127,9 +134,16 @@ LOAD_REPORT = StructType([
     StructField("total_rows", LongType()),
 ])
 
+BACKFILL_REPORT = StructType([
+    StructField("load", LongType()),
+    StructField("load_time", TimestampType()),
+    *LOAD_REPORT.fields,
+])
+
 __all__ = [
+    "BACKFILL_REPORT",
     "ACCOUNTS", "ACCOUNT_FEED_RAW", "ACCOUNT_SNAPSHOTS", "BUILD_REPORT",
     "EXECUTIONS", "LEG_RAW", "LEG_TYPED", "LOAD_REPORT",
     "ORDER_FEED_RAW", "ORDER_MESSAGES_RAW", "ORDER_STREAM", "QUARANTINE",
-    "STOP_ORDERS",
+    "REJECTED_ORDERS",    "STOP_ORDERS",
 ]

@@ -12,10 +12,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roundtrip.functions.numbers import any_bad_number, to_double, to_qty
+from roundtrip.functions.numbers import any_bad_number, repaired_number, to_double, to_qty
 from roundtrip.schemas import (
-    NUMBER_FIELDS, ORDER_STREAM, ORDER_TEXT_FIELDS, PRICE_FIELDS,
-    QTY_FIELDS, TIME_FIELDS)
+    NUMBER_FIELDS, ORDER_FEED_RAW, ORDER_MESSAGES_RAW, ORDER_STREAM, ORDER_TEXT_FIELDS, PRICE_FIELDS,
+    QTY_FIELDS, QUARANTINE, REJECTED_ORDERS, TIME_FIELDS)
 
 
 def _typed_field(value: Column, name: str) -> Column:
@@ -76,15 +76,16 @@ def order_feed_rejects(feed: DataFrame) -> DataFrame:
         F.lit("order_feed").alias("source"),
         F.lit(None).cast("long").alias("msg_id"),
         F.col("id").alias("order_id"),
-        F.lit("bad_number").alias("reason"))
+        F.lit("bad_number").alias("reason"),
+        F.struct(*ORDER_FEED_RAW.fieldNames()).alias("order_feed"))
 
 
 # ------------------------------------------------------------ order messages
 
-def _message_fields(messages: DataFrame) -> DataFrame:
-    """Parse each body once into text fields plus a rejection reason."""
+def _message_fields(messages: DataFrame, *keep: str) -> DataFrame:
+    """Parse each body once into text fields plus a rejection reason; ``keep`` columns stay."""
     v = F.expr("try_parse_json(body)")
-    parsed = messages.withColumn("_v", v)
+    parsed = messages.withColumns({"_v": v, "_raw": F.struct(*ORDER_MESSAGES_RAW.fieldNames())})
     is_object = F.coalesce(
         F.expr("schema_of_variant(_v)").startswith("OBJECT"), F.lit(False))
 
@@ -95,7 +96,7 @@ def _message_fields(messages: DataFrame) -> DataFrame:
     legs_type = "array<struct<" + ",".join(
         f"`{n}`:string" for n in ORDER_TEXT_FIELDS) + ">>"
     parsed = parsed.select(
-        "msg_id", "received_at", "topic",
+        *keep, "msg_id", "received_at", "_raw",
         is_object.alias("_is_object"),
         text("account_number").alias("account_number"),
         *[fields[n].alias(n) for n in ORDER_TEXT_FIELDS],
@@ -136,7 +137,10 @@ def parse_order_messages(messages: DataFrame) -> DataFrame:
     ``polled_at`` is the message's ``received_at``; ``msg_id`` is kept so a
     redelivered body can be told apart from its first delivery.
     """
-    parsed = _message_fields(messages).where(F.col("_reason").isNull())
+    return _typed_messages(_message_fields(messages).where(F.col("_reason").isNull()))
+
+
+def _typed_messages(parsed: DataFrame) -> DataFrame:
     fields = {n: (_timed(F.col(n)) if n in TIME_FIELDS else F.col(n))
               for n in ORDER_TEXT_FIELDS}
     legs = F.transform(
@@ -155,7 +159,7 @@ def order_message_rejects(messages: DataFrame) -> DataFrame:
                     F.col("msg_id"),
                     F.when(F.col("_is_object"), F.nullif(F.col("id"), F.lit("")))
                     .alias("order_id"),
-                    F.col("_reason").alias("reason")))
+                    F.col("_reason").alias("reason"), F.col("_raw").alias("order_messages")))
 
 
 # ------------------------------------------------------------------ together
@@ -172,9 +176,46 @@ def order_stream(feed: DataFrame | None, messages: DataFrame | None) -> DataFram
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
-    return out.select(*[F.col(f.name).cast(f.dataType) for f in ORDER_STREAM.fields])
+    return _as_stream(out)
+
+
+def _as_stream(rows: DataFrame) -> DataFrame:
+    return rows.select(*[F.col(f.name).cast(f.dataType) for f in ORDER_STREAM.fields])
+
+
+def rejected_orders(feed: DataFrame, messages: DataFrame) -> DataFrame:
+    """Every rejected order-feed row and order message: its reason, and the row as it landed."""
+    both = order_feed_rejects(feed).unionByName(order_message_rejects(messages), allowMissingColumns=True)
+    return both.select(*[F.col(f.name).cast(f.dataType) for f in REJECTED_ORDERS.fields])
 
 
 def quarantine_orders(feed: DataFrame, messages: DataFrame) -> DataFrame:
     """Every rejected order-feed row and order message, with its reason."""
-    return order_feed_rejects(feed).unionByName(order_message_rejects(messages))
+    return rejected_orders(feed, messages).select(*QUARANTINE.fieldNames())
+
+
+def _with_repaired_numbers(rows: DataFrame, legs: str) -> DataFrame:
+    def leg_fields(leg: Column) -> Column:
+        return F.struct(*[(repaired_number(leg[n]) if n in NUMBER_FIELDS else leg[n]).alias(n)
+                          for n in ORDER_TEXT_FIELDS])
+
+    return rows.withColumns({**{n: repaired_number(F.col(n)) for n in NUMBER_FIELDS},
+                             legs: F.transform(legs, leg_fields)})
+
+
+def repair_orders(rejected: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rejected orders whose numbers can be mended, as an order stream, and all others.
+
+    ``rejected`` has the columns of ``rejected_orders``.
+    """
+    bad = rejected.where(F.col("reason") == "bad_number")
+    feed = bad.where(F.col("order_feed").isNotNull())
+    feed = _with_repaired_numbers(feed.select(F.struct("*").alias("_row"), "order_feed.*"), "legs")
+    messages = bad.where(F.col("order_messages").isNotNull())
+    messages = messages.select(F.struct("*").alias("_row"), "order_messages.*")
+    parsed = _with_repaired_numbers(_message_fields(messages, "_row"), "legs_text")
+    unread = any_bad_number(_number_texts({n: F.col(n) for n in NUMBER_FIELDS}, F.col("legs_text")))
+    repaired = order_stream(feed, None).unionByName(_as_stream(_typed_messages(parsed.where(~unread))))
+    rest = rejected.where(F.col("reason") != "bad_number").unionByName(
+        feed.where(_feed_bad(feed)).select("_row.*")).unionByName(parsed.where(unread).select("_row.*"))
+    return repaired, rest

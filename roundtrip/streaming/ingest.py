@@ -1,174 +1,156 @@
-"""Continuous ingestion with restatement of touched accounts.
-
-Each micro-batch of order rows (feed and messages) is appended to a raw
-history partitioned by account bucket. Because a late row can renumber the
-trades of its account, the batch's buckets are then matched again from
-their whole history and their buckets of the executions and stop_orders
-tables are overwritten (dynamic partition overwrite). Account observations
-are handled the same way for accounts and daily snapshots. Progress lives in
-checkpoints, so a stopped job resumes where it stopped; replaying a batch
-only appends rows that the matching deduplicates, so nothing is counted
-twice.
+"""Continuous ingestion that restates only the accounts a batch touches.
+
+Order feed, order messages and account observations are read as one stream, so
+a single query with one checkpoint writes all stored tables, whatever its
+trigger. Because a late row can renumber the trades of its account, every
+batch matches the accounts it touched again from their whole history, which is
+kept with one row per order, and replaces their stored rows (see
+``VersionedTable``). Everything a batch writes is stored under its number: a
+batch that runs again after a crash overwrites what it wrote before.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from roundtrip.operators import flatten as fl
 from roundtrip.operators.accounts import daily_snapshots, new_accounts
 from roundtrip.plans.book import DEFAULT_FROM_DATE, TradeBook
 from roundtrip.plans.ingest import Store
 from roundtrip.schemas import (
-    ACCOUNTS, ACCOUNT_FEED_RAW, EXECUTIONS, ORDER_FEED_RAW, ORDER_MESSAGES_RAW, STOP_ORDERS)
+    ACCOUNT_FEED_RAW, ACCOUNT_SNAPSHOTS, ACCOUNTS, EXECUTIONS, ORDER_FEED_RAW, ORDER_MESSAGES_RAW,
+    ORDER_STREAM, STOP_ORDERS)
 from roundtrip.session import fresh_dir
-from roundtrip.sources import (
-    load_table, order_feed_rejects, order_message_rejects, order_stream, read_account_feed)
-from roundtrip.sources.tables import (
-    account_bucket, insert_if_absent, overwrite_buckets, read_table, table_exists)
+from roundtrip.sources import load_table, order_stream, read_account_feed, rejected_orders
+from roundtrip.sources.tables import VersionedTable
 from roundtrip.streaming.sources import stream_table
 
 ACCT = "account_number"
-BatchFn = Callable[[DataFrame, int], None]
+SOURCES = {"order_feed": ORDER_FEED_RAW, "order_messages": ORDER_MESSAGES_RAW, "account_feed": ACCOUNT_FEED_RAW}
+# The registry as given comes before all batches.
+REGISTRY_VERSION = -1
 
 
-def touched_buckets(rows: DataFrame) -> list[int]:
-    """Bucket numbers present in a batch: at most the fixed bucket count."""
-    return [r.bucket for r in rows.select("bucket").distinct().collect()]
+class LiveBook:
+    """Stored tables kept current batch by batch, and the history behind them.
 
-
-def _history(spark: SparkSession, store: Store, name: str, buckets: list[int]) -> DataFrame:
-    # Filtering on the partition column prunes the scan to the touched buckets.
-    return spark.read.parquet(store.path(name)).where(F.col("bucket").isin(buckets)).drop("bucket")
-
-
-class StreamingBook:
-    """Raw history and restated tables of one streaming store."""
+    ``version`` is the number of the batch. The methods that take rows return
+    the accounts whose stored rows have to follow.
+    """
 
     def __init__(self, spark: SparkSession, store: Store, from_date=DEFAULT_FROM_DATE):
-        self.spark = spark
-        self.store = store
-        self.from_date = from_date
-
-    # ------------------------------------------------------------ raw rows
-    def append_orders(self, typed_orders: DataFrame) -> list[int]:
-        rows = typed_orders.withColumn("bucket", account_bucket(F.col(ACCT)))
-        rows.write.mode("append").partitionBy("bucket").parquet(self.store.path("order_rows"))
-        return touched_buckets(rows)
-
-    def append_observations(self, observations: DataFrame) -> list[int]:
-        rows = observations.withColumn("bucket", account_bucket(F.col(ACCT)))
-        rows.write.mode("append").partitionBy("bucket").parquet(self.store.path("observations"))
-        return touched_buckets(rows)
-
-    def orders(self, buckets: list[int]) -> DataFrame:
-        return _history(self.spark, self.store, "order_rows", buckets)
-
-    def observations(self, buckets: list[int]) -> DataFrame:
-        if not table_exists(self.spark, self.store.path("observations")):
-            return read_account_feed(self.spark.createDataFrame([], ACCOUNT_FEED_RAW))
-        return _history(self.spark, self.store, "observations", buckets)
-
-    def book(self, buckets: list[int]) -> TradeBook:
-        return TradeBook(self.orders(buckets), self.observations(buckets), None, self.from_date)
-
-    # ------------------------------------------------------- restatements
-    def restate_matching(self, buckets: list[int]) -> None:
-        if not buckets or not table_exists(self.spark, self.store.path("order_rows")):
-            return
-        book = self.book(buckets)
-        bucket = account_bucket(F.col(ACCT))
-        overwrite_buckets(self.store.path("executions"), book.executions.withColumn("bucket", bucket))
-        overwrite_buckets(self.store.path("stop_orders"), book.stop_orders.withColumn("bucket", bucket))
-
-    def restate_snapshots(self, buckets: list[int]) -> None:
-        if not buckets:
-            return
-        observed = self.observations(buckets)
-        overwrite_buckets(self.store.path("account_snapshots"),
-                          daily_snapshots(observed).withColumn("bucket", account_bucket(F.col(ACCT))))
-
-    def register_accounts(self, registry: DataFrame, observations: DataFrame) -> None:
-        path = self.store.path("accounts")
-        if not table_exists(self.spark, path):
-            registry.select(*ACCOUNTS.fieldNames()).write.mode("append").parquet(path)
-        stored = read_table(self.spark, path, ACCOUNTS)
-        insert_if_absent(self.spark, path, new_accounts(stored, observations),
-                         ["account_number"], ACCOUNTS)
-
-    def table(self, name: str, schema) -> DataFrame:
-        path = self.store.path(name)
-        if not table_exists(self.spark, path):
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.parquet(path).select(*schema.fieldNames())
-
-
-def run_stream(stream: DataFrame, handler: BatchFn, checkpoint: str,
-               trigger: dict | None = None) -> None:
-    """Run ``handler`` over every micro-batch; with the default trigger the
-    query processes what is available and stops."""
-    query = (stream.writeStream.foreachBatch(handler)
-             .option("checkpointLocation", checkpoint)
-             .trigger(**(trigger or {"availableNow": True}))
-             .start())
-    query.awaitTermination()
-
-
-def run_order_streams(spark: SparkSession, data_dir: str, store: Store,
-                      on_orders: Callable[[DataFrame], None],
-                      max_files: int | None = None, trigger: dict | None = None) -> None:
-    """Stream the order feed and the order messages.
-
-    Every micro-batch first appends its unreadable rows, with the reason, to
-    the store's quarantine table, then hands the typed order rows to
-    ``on_orders``.
+        self.spark, self.store, self.from_date = spark, store, from_date
+        candidates = self._candidates(spark.createDataFrame([], ORDER_STREAM)).schema
+        observations = read_account_feed(spark.createDataFrame([], ACCOUNT_FEED_RAW)).schema
+        self.candidates = self.table("history/orders", candidates)
+        self.observations = self.table("history/observations", observations)
+        self.accounts = self.table("accounts", ACCOUNTS)
+        self.snapshots = self.table("account_snapshots", ACCOUNT_SNAPSHOTS)
+        self.executions = self.table("executions", EXECUTIONS)
+        self.stop_orders = self.table("stop_orders", STOP_ORDERS)
+
+    def table(self, name: str, schema, key: str = ACCT) -> VersionedTable:
+        return VersionedTable(self.spark, self.store.path(name), schema, key)
+
+    def _candidates(self, orders: DataFrame) -> DataFrame:
+        return fl.select_candidates(fl.flatten_orders(orders), self.from_date)
+
+    def register(self, registry: DataFrame) -> None:
+        """Start the accounts table with ``registry``, unless that was done before."""
+        if self.accounts.keys(REGISTRY_VERSION).isEmpty():
+            self.accounts.replace(registry, registry, REGISTRY_VERSION)
+
+    def take_orders(self, orders: DataFrame, version: int) -> DataFrame:
+        """Add typed order rows to the history of their accounts."""
+        new = self._candidates(orders).persist()
+        held = self.candidates.read(of=new, before=version)
+        self.candidates.replace(fl.merge_candidates(held.unionByName(new)), new, version)
+        new.unpersist()
+        return self.candidates.keys(version)
+
+    def take_observations(self, observations: DataFrame, version: int) -> DataFrame:
+        """Add typed observations to the history of their accounts."""
+        new = observations.distinct().persist()
+        held = self.observations.read(of=new, before=version)
+        self.observations.replace(held.unionByName(new).distinct(), new, version)
+        new.unpersist()
+        return self.observations.keys(version)
+
+    def match(self, accounts: DataFrame, version: int) -> None:
+        """Restate executions and stop orders from the history of ``accounts``."""
+        book = TradeBook(None, from_date=self.from_date, candidates=self.candidates.read(of=accounts))
+        self.executions.replace(book.executions, accounts, version)
+        self.stop_orders.replace(book.stop_orders, accounts, version)
+
+    def observe(self, accounts: DataFrame, version: int) -> None:
+        """Restate snapshots, and the accounts that the registry lacks."""
+        seen = self.observations.read(of=accounts)
+        self.snapshots.replace(daily_snapshots(seen), accounts, version)
+        new = new_accounts(self.accounts.read(before=REGISTRY_VERSION + 1), seen)
+        self.accounts.replace(new, new, version)
+
+
+Batch = dict[str, DataFrame]  # the rows of each source
+
+
+def follow(spark: SparkSession, data_dir: str, sources: list[str], on_batch: Callable[[Batch, int], None],
+           checkpoint: str, max_files: int | None = None, trigger: dict | None = None) -> StreamingQuery:
+    """Start one query over several landed tables; ``on_batch`` gets the rows of each.
+
+    By default it stops once it has read what has landed; with a
+    ``processingTime`` trigger it runs on until it is stopped.
     """
-    quarantine = store.path("quarantine")
-
-    def on_feed(batch: DataFrame, _: int) -> None:
-        order_feed_rejects(batch).write.mode("append").parquet(quarantine)
-        on_orders(order_stream(batch, None))
+    parts = [stream_table(spark, data_dir, name, SOURCES[name], max_files).select(F.struct("*").alias(name))
+             for name in sources]
+    rows = reduce(lambda one, two: one.unionByName(two, allowMissingColumns=True), parts)
 
-    def on_messages(batch: DataFrame, _: int) -> None:
-        order_message_rejects(batch).write.mode("append").parquet(quarantine)
-        on_orders(order_stream(None, batch))
+    def split(batch: DataFrame, version: int) -> None:
+        on_batch({name: batch.where(F.col(name).isNotNull()).select(f"{name}.*") for name in sources}, version)
 
-    run_stream(stream_table(spark, data_dir, "order_feed", ORDER_FEED_RAW, max_files),
-               on_feed, store.path("_checkpoints/order_feed"), trigger)
-    run_stream(stream_table(spark, data_dir, "order_messages", ORDER_MESSAGES_RAW, max_files),
-               on_messages, store.path("_checkpoints/order_messages"), trigger)
+    return (rows.writeStream.foreachBatch(split).option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"availableNow": True})).start())
 
 
-def ingest_stream(spark: SparkSession, data_dir: str, store: Store,
-                  from_date=DEFAULT_FROM_DATE, max_files: int | None = None,
-                  trigger: dict | None = None) -> DataFrame:
-    """Stream the order sources and the account feed into ``store``.
+def start_ingestion(spark: SparkSession, data_dir: str, store: Store, from_date=DEFAULT_FROM_DATE,
+                    max_files: int | None = None, trigger: dict | None = None,
+                    then: Callable[[LiveBook, DataFrame, int], None] | None = None) -> StreamingQuery:
+    """Start keeping the four stored tables in ``store`` current.
 
-    Returns the stored executions once the available input is processed.
-    Rerunning with the same store resumes from its checkpoints.
+    Unreadable rows go to ``quarantine``, whole and with the reason. ``then``
+    is called after each batch with the accounts that it restated.
     """
-    sbook = StreamingBook(spark, store, from_date)
-    registry = load_table(spark, data_dir, "accounts")
+    book = LiveBook(spark, store, from_date)
+    book.register(load_table(spark, data_dir, "accounts"))
 
-    def on_observations(batch: DataFrame, _: int) -> None:
-        observed = read_account_feed(batch)
-        buckets = sbook.append_observations(observed)
-        sbook.register_accounts(registry, observed)
-        sbook.restate_snapshots(buckets)
+    def on_batch(batch: Batch, version: int) -> None:
+        feed, messages = batch["order_feed"], batch["order_messages"]
+        rejected_orders(feed, messages).write.mode("overwrite").parquet(store.path(f"quarantine/version={version}"))
+        traded = book.take_orders(order_stream(feed, messages), version)
+        observed = book.take_observations(read_account_feed(batch["account_feed"]), version)
+        if not traded.isEmpty():
+            book.match(traded, version)
+        if not observed.isEmpty():
+            book.observe(observed, version)
+        if then:
+            then(book, traded.unionByName(observed).select(ACCT).distinct(), version)
 
-    def on_orders(typed: DataFrame) -> None:
-        sbook.restate_matching(sbook.append_orders(typed))
+    return follow(spark, data_dir, list(SOURCES), on_batch, store.path("_checkpoints/ingestion"), max_files, trigger)
 
-    run_stream(stream_table(spark, data_dir, "account_feed", ACCOUNT_FEED_RAW, max_files),
-               on_observations, store.path("_checkpoints/observations"), trigger)
-    run_order_streams(spark, data_dir, store, on_orders, max_files, trigger)
-    return sbook.table("executions", EXECUTIONS)
 
+def ingest_stream(spark: SparkSession, data_dir: str, store: Store, from_date=DEFAULT_FROM_DATE,
+                  max_files: int | None = None) -> DataFrame:
+    """Stream all that has landed into ``store``; returns the stored executions.
 
-def ingest_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ingest_stream(spark, data_dir, Store(fresh_dir(spark, "stream")))
+    Running it again with the same store goes on where it stopped.
+    """
+    start_ingestion(spark, data_dir, store, from_date, max_files).awaitTermination()
+    return LiveBook(spark, store, from_date).executions.read()
 
 
-__all__ = ["StreamingBook", "ingest_stream", "run_order_streams", "run_stream", "STOP_ORDERS"]
+def ingest_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest_stream(spark, data_dir, Store(fresh_dir(spark, "stream")))

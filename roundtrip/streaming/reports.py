@@ -6,60 +6,54 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
+from roundtrip.operators import ledger as lg
 from roundtrip.operators import reports as rp
+from roundtrip.operators.metrics import trades_view
 from roundtrip.plans.book import DEFAULT_FROM_DATE
 from roundtrip.plans.ingest import Store
-from roundtrip.schemas import ACCOUNT_FEED_RAW, ORDER_FEED_RAW
+from roundtrip.schemas import ORDER_FEED_RAW
 from roundtrip.session import fresh_dir
-from roundtrip.sources import read_account_feed
-from roundtrip.sources.tables import account_bucket, overwrite_buckets, table_exists
-from roundtrip.streaming.ingest import StreamingBook, run_order_streams, run_stream
+from roundtrip.sources.tables import VersionedTable, table_exists
+from roundtrip.streaming.ingest import LiveBook, start_ingestion
 from roundtrip.streaming.sources import stream_table
 
-ACCT = "account_number"
 
+def closed_trades_of(book: LiveBook, accounts: DataFrame) -> DataFrame:
+    """Closed trades of ``accounts``, from their stored executions, stops and snapshots."""
+    executions = book.executions.read(of=accounts)
+    ledger = lg.trade_executions(lg.entry_executions(executions), lg.exit_executions(executions),
+                                 lg.trade_stop_price(book.stop_orders.read(of=accounts)))
+    return trades_view(lg.closed_trades(ledger, book.snapshots.read(of=accounts)))
 
-def restate_trades(book: StreamingBook, buckets: list[int]) -> DataFrame:
-    """Store the closed trades of account ``buckets`` anew; returns those of all."""
-    path = book.store.path("trades_view")
-    trades = book.book(buckets).view.withColumn("bucket", account_bucket(F.col(ACCT))).withColumn(
-        "is_trade", F.lit(True))
-    # A row for each bucket, so that one whose closed trades are gone is replaced too.
-    touched = book.spark.createDataFrame([(b, False) for b in buckets], "bucket int, is_trade boolean")
-    overwrite_buckets(path, trades.unionByName(touched, allowMissingColumns=True))
-    return book.spark.read.parquet(path).where("is_trade").drop("bucket", "is_trade")
+
+class DailyReport:
+    """The daily report over a live book; a batch revises only the days it changes."""
+
+    def __init__(self, book: LiveBook):
+        trades = closed_trades_of(book, book.executions.keys()).schema
+        self.trades = book.table("trades_view", trades)
+        self.days: VersionedTable = book.table("daily_performance", self._report(
+            book.spark.createDataFrame([], trades)).schema, "day")
+
+    @staticmethod
+    def _report(trades: DataFrame) -> DataFrame:
+        return rp.daily_performance(rp.trades_with_counts(trades))
+
+    def revise(self, book: LiveBook, accounts: DataFrame, version: int) -> None:
+        """Restate the trades of ``accounts``, and the days they opened on before or now."""
+        self.trades.replace(closed_trades_of(book, accounts), accounts, version)
+        changed = self.trades.read(of=accounts).unionByName(self.trades.read(of=accounts, before=version))
+        days = changed.select(rp.day_of().alias("day")).distinct()
+        there = self.trades.read().withColumn("day", rp.day_of()).join(days, "day", "left_semi")
+        self.days.replace(self._report(there), days, version)
 
 
 def stream_daily_performance(spark: SparkSession, data_dir: str, store: Store,
-                             from_date=DEFAULT_FROM_DATE, max_files: int | None = None,
-                             trigger: dict | None = None) -> DataFrame:
-    """Daily performance revised as input arrives.
-
-    Each batch restates the closed trades of the account buckets it touched
-    (matching and equity from full history) and then re-aggregates the daily
-    report from the stored closed trades, which are far fewer than the order
-    rows, and overwrites it.
-    """
-    sbook = StreamingBook(spark, store, from_date)
-    report_path = store.path("daily_performance")
-
-    def refresh(buckets: list[int]) -> None:
-        if not buckets or not table_exists(spark, store.path("order_rows")):
-            return
-        stored = restate_trades(sbook, buckets)
-        rp.daily_performance(rp.trades_with_counts(stored)).write.mode("overwrite").parquet(
-            report_path)
-
-    def on_observations(batch: DataFrame, _: int) -> None:
-        refresh(sbook.append_observations(read_account_feed(batch)))
-
-    def on_orders(typed: DataFrame) -> None:
-        refresh(sbook.append_orders(typed))
-
-    run_stream(stream_table(spark, data_dir, "account_feed", ACCOUNT_FEED_RAW, max_files),
-               on_observations, store.path("_checkpoints/observations"), trigger)
-    run_order_streams(spark, data_dir, store, on_orders, max_files, trigger)
-    return spark.read.parquet(report_path)
+                             from_date=DEFAULT_FROM_DATE, max_files: int | None = None) -> DataFrame:
+    """Stream all that has landed; returns the daily report, which is empty without trades."""
+    report = DailyReport(LiveBook(spark, store, from_date))
+    start_ingestion(spark, data_dir, store, from_date, max_files, then=report.revise).awaitTermination()
+    return report.days.read()
 
 
 def stream_daily_performance_job(spark: SparkSession, data_dir: str) -> DataFrame:

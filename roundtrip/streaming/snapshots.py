@@ -1,33 +1,32 @@
 """Daily equity snapshots maintained from the account feed as a stream.
 
-Observations are appended to a raw history by account bucket; every batch
-recomputes the first observation of each day for the buckets it touched and
-overwrites them, so an earlier observation that arrives late still wins.
+Every batch recomputes the first observation of each day for the accounts it
+touched, so an earlier observation that arrives late still wins.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roundtrip.operators.accounts import daily_snapshots
 from roundtrip.plans.ingest import Store
-from roundtrip.schemas import ACCOUNT_FEED_RAW, ACCOUNT_SNAPSHOTS
 from roundtrip.session import fresh_dir
 from roundtrip.sources import read_account_feed
-from roundtrip.streaming.ingest import StreamingBook, run_stream
-from roundtrip.streaming.sources import stream_table
+from roundtrip.streaming.ingest import Batch, LiveBook, follow
 
 
 def stream_account_snapshots(spark: SparkSession, data_dir: str, store: Store,
-                             max_files: int | None = None,
-                             trigger: dict | None = None) -> DataFrame:
-    sbook = StreamingBook(spark, store)
+                             max_files: int | None = None) -> DataFrame:
+    """Stream all observations that have landed; returns the stored snapshots."""
+    book = LiveBook(spark, store)
 
-    def on_observations(batch: DataFrame, _: int) -> None:
-        sbook.restate_snapshots(sbook.append_observations(read_account_feed(batch)))
+    def on_batch(batch: Batch, version: int) -> None:
+        accounts = book.take_observations(read_account_feed(batch["account_feed"]), version)
+        book.snapshots.replace(daily_snapshots(book.observations.read(of=accounts)), accounts, version)
 
-    run_stream(stream_table(spark, data_dir, "account_feed", ACCOUNT_FEED_RAW, max_files),
-               on_observations, store.path("_checkpoints/observations"), trigger)
-    return sbook.table("account_snapshots", ACCOUNT_SNAPSHOTS)
+    follow(spark, data_dir, ["account_feed"], on_batch, store.path("_checkpoints/observations"),
+           max_files).awaitTermination()
+    return book.snapshots.read()
 
 
 def stream_account_snapshots_job(spark: SparkSession, data_dir: str) -> DataFrame:

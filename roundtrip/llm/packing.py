@@ -178,7 +178,7 @@ def _windows(documents: Iterable[tuple], capacity: int, group_windows: int,
         if start == total:
             continue
         if total - start > room:
-            if cut_to_fit:
+            if cut_to_fit and room:
                 group.append((document, start, start + room))
                 start += room
             yield from _level(group, capacity, cut_to_fit)

@@ -6,7 +6,7 @@ from collections import defaultdict
 import numpy as np
 from tokenizers import Tokenizer
 
-from roundtrip.llm.packing import differencing, pack_documents
+from roundtrip.llm.packing import _windows, differencing, pack_documents
 from roundtrip.llm.tables import tokenizer_file
 
 PATH = tokenizer_file("word_bpe_49k.json")
@@ -65,3 +65,10 @@ def test_differencing_is_near_equal():
     assert sorted(i for part in parts for i in part) == list(range(5))
     assert sorted(sum(sizes[i] for i in part) for part in parts) == [14, 16]
     assert differencing([], 3) == []
+
+
+def test_pieces_hold_ids_also_when_a_group_is_full():
+    documents = [(key, bytes(4 * size)) for key, size in enumerate([10, 10, 12, 5])]
+    windows = list(_windows(documents, 16, 2, True))
+    assert all(start < stop for window in windows for _, start, stop in window)
+    assert sum(stop - start for window in windows for _, start, stop in window) == 37

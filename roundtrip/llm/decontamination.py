@@ -2,8 +2,8 @@
 
 Texts become sequences of words with typed placeholders for numbers, units and
 names. Windows of the benchmark's sequences are hash-joined with those of the
-documents. A match counts if placeholders are filled consistently: each value
-of the item is replaced by one value, and no two by the same.
+documents. A match counts if placeholders are filled consistently: wherever the
+item repeats a value, the document repeats one too.
 """
 
 from __future__ import annotations
@@ -72,10 +72,9 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = 8, mi
         F.count_distinct("item_check", "item_place").alias("n"),
         F.flatten(F.collect_set(F.arrays_zip(F.col("item_values").alias("theirs"), F.col("values").alias("ours")))
                   ).alias("filled"))
-    distinct = [F.size(F.array_distinct(column)) for column in (F.col("filled"), F.col("filled.theirs"),
-                                                                F.col("filled.ours"))]
+    pairs_filled, values_filled = (F.size(F.array_distinct(column)) for column in (F.col("filled"), F.col("filled.theirs")))
     return (
-        pairs.where((distinct[0] == distinct[1]) & (distinct[0] == distinct[2]))
+        pairs.where(pairs_filled == values_filled)
         .join(total, F.col("item_id").eqNullSafe(F.col("of")))
         .groupBy("doc_id", "check", "item_id").agg(F.max(F.col("n") / F.col("windows")).alias("share"))
         .where(F.col("share") >= min_share))

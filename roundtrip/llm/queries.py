@@ -82,9 +82,11 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, the benchmark items that it holds."""
     docs = tables.read(spark, data_dir, "documents")
     found = benchmark_matches(docs, tables.read(spark, data_dir, "benchmark"))
-    items = found.groupBy("doc_id").agg(F.array_sort(F.collect_set("item_id")).alias("item_ids"),
-                                        F.max("share").alias("share"))
-    return docs.select("doc_id").join(items, "doc_id", "left").select(
+    items = found.groupBy(F.col("doc_id").alias("found_id"), F.col("check").alias("found_check")).agg(
+        F.array_sort(F.collect_set("item_id")).alias("item_ids"), F.max("share").alias("share"))
+    checked = docs.select("doc_id", tables.text_check(tables.filled("text")).alias("check"))
+    same = F.col("doc_id").eqNullSafe(F.col("found_id")) & (F.col("check") == F.col("found_check"))
+    return checked.join(items, same, "left").select(
         "doc_id", F.col("item_ids").isNotNull().alias("contaminated"),
         F.coalesce("item_ids", F.array().cast("array<long>")).alias("item_ids"), "share")
 

@@ -30,3 +30,11 @@ def test_one_of_near_copies_stays_also_without_id(spark):
                                  "doc_id long, text string")
     left = corpus_pipeline.drop_near_copies(spark, docs, "")
     assert sorted(r.text for r in left.collect()) == ["something else entirely", "the same few words"]
+
+
+def test_one_of_equal_rows_stays(spark):
+    docs = spark.createDataFrame([(1, "a text in two rows", "x"), (1, "a text in two rows", "y"), (1, "of another kind", "x")],
+                                 "doc_id long, text string, source string")
+    left = corpus_pipeline.drop_near_copies(spark, docs, "")
+    assert left.columns == docs.columns
+    assert sorted(r.text for r in left.collect()) == ["a text in two rows", "of another kind"]

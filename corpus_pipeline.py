@@ -52,9 +52,13 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of every group of near copies, the document with the smallest id."""
+    """Of every group of near copies, the document with the smallest id; of equal rows, one."""
     groups = near_copies(_keyed(docs), shingle_words=3, max_bits=3, id_col="key")
-    return _without(docs, groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id.*"))
+    left = _without(docs, groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id.*"))
+    # Few ids and texts occur in several rows, so only these rows are brought together.
+    repeated = groups.groupBy("doc_id").count().where("count > 1").select("doc_id.*")
+    several = _keyed(left).join(repeated.select(F.struct("*").alias("again")), F.col("key").eqNullSafe(F.col("again")), "left_semi")
+    return _without(left, repeated).unionByName(several.dropDuplicates(["key"]).drop("key"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

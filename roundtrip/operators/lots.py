@@ -109,3 +109,36 @@ def realised_lots(lots: DataFrame) -> DataFrame:
         "symbol", "direction", "qty", F.col("open.at").alias("opened_at"), F.col("close.at").alias("closed_at"),
         F.datediff(utc_date(F.col("close.at")), utc_date(F.col("open.at"))).cast("long").alias("held_days"),
         gain.alias("profit"))
+
+
+WORKING = ("new", "accepted", "pending_new", "partially_filled")
+
+
+def open_risk(lots: DataFrame, stops: DataFrame, lifecycle: DataFrame) -> DataFrame:
+    """Open quantity per account, symbol and direction, what working stops protect of it, and at what loss.
+
+    ``lots`` come from ``matched_lots``, ``lifecycle`` says which ``stops``
+    still work. The stop that is reached first protects first: the highest for
+    longs, the lowest for shorts, each with its whole quantity.
+    """
+    price, qty = F.col("open.price"), F.col("qty")
+    mean = F.sum(price * qty.cast("double")) / F.sum(qty.cast("double"))
+    held = lots.where(F.col("close").isNull()).groupBy(*KEYS).agg(
+        F.sum("qty").cast(QTY_TYPE).alias("open_qty"), F.when(F.count_if(price.isNull()) == 0, mean).alias("entry_price"))
+    working = lifecycle.where(F.col("final_status").isin(*WORKING)).select(ACCT, F.col("order_id").alias("id"))
+    direction = F.when(F.col("side") == "sell", "long").when(F.col("side") == "buy", "short")
+    placed = (stops.where(F.col("stop_price").isNotNull() & (F.col("qty") > 0)).join(working, [ACCT, "id"], "left_semi")
+              .select(ACCT, "symbol", direction.alias("direction"), "id", "stop_price", F.col("qty").alias("stop_qty")))
+    first = F.when(F.col("direction") == "long", -F.col("stop_price")).otherwise(F.col("stop_price"))
+    before = Window.partitionBy(*KEYS).orderBy(first, "id").rowsBetween(Window.unboundedPreceding, -1)
+    left = F.col("open_qty") - F.coalesce(F.sum("stop_qty").over(before).cast(QTY_TYPE), F.lit(0).cast(QTY_TYPE))
+    used = F.greatest(F.least(left, F.col("stop_qty")), F.lit(0)).cast(QTY_TYPE)
+    sign = F.when(F.col("direction") == "short", -1.0).otherwise(1.0)
+    loss = (F.col("entry_price") - F.col("stop_price")) * F.col("used").cast("double") * contract_size() * sign
+    covered = placed.join(held, KEYS).withColumn("used", used).where(F.col("used") > 0).groupBy(*KEYS).agg(
+        F.sum("used").cast(QTY_TYPE).alias("protected_qty"), F.sum(loss).alias("stop_loss"))
+    protected = F.coalesce("protected_qty", F.lit(0)).cast(QTY_TYPE)
+    return held.join(covered, KEYS, "left").select(
+        *KEYS, "open_qty", "entry_price", protected.alias("protected_qty"),
+        (F.col("open_qty") - protected).cast(QTY_TYPE).alias("unprotected_qty"),
+        F.when(F.col("protected_qty").isNull(), 0.0).otherwise(F.col("stop_loss")).alias("stop_loss"))

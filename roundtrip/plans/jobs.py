@@ -257,6 +257,11 @@ def realised_lots(spark: SparkSession, data_dir: str) -> DataFrame:
     return lots.realised_lots(_book(spark, data_dir).lots)
 
 
+def open_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    book = _book(spark, data_dir)
+    return lots.open_risk(book.lots, book.stops, fl.order_lifecycle(book.flat))
+
+
 def daily_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     book = _book(spark, data_dir)
     return eq.daily_exposure(book.snapshots, book.assigned, book.fills, book.from_date)

@@ -6,10 +6,11 @@ from collections import defaultdict, deque
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from roundtrip.operators import equity as eq
 from roundtrip.operators.flatten import classify_intent
-from roundtrip.operators.lots import matched_lots, realised_lots
+from roundtrip.operators.lots import matched_lots, open_risk, realised_lots
 from roundtrip.operators.matching import positions
 from roundtrip.operators.simulation import simulate_drawdowns
 from test_matching import FILL_SCHEMA, T, fill
@@ -67,6 +68,25 @@ def test_lots_equal_a_queue(spark, stretch):
     assert {(r.open and r.open.id, r.close and r.close.id): r.qty for r in got} == want
 
 
+def test_first_reached_stops_protect_first(spark):
+    rows = [fill("a", T(2, 9), "X", "buy_to_open", 10, 10.0), fill("b", T(2, 10), "X", "buy_to_open", 10, 20.0),
+            fill("c", T(2, 11), "X", "sell_to_close", 5, 20.0), fill("d", T(2, 9), "X", "sell_to_open", 3, 10.0),
+            fill("e", T(2, 9), "Y", "buy_to_open", 1, None), fill("f", T(2, 9), "Z", "buy_to_open", 1, None),
+            fill("g", T(2, 9), "V", "buy_to_open", 1, 1.0), fill("h", T(2, 10), "V", "sell_to_close", 1, 1.0)]
+    stops = [("s1", "X", "sell", 9.0, 8, "new"), ("s2", "X", "sell", 12.0, 4, "accepted"), ("s3", "X", "sell", 8.0, 9, "new"),
+             ("s4", "X", "sell", 99.0, 9, "canceled"), ("s5", "X", "buy", 12.0, 2, "new"), ("s6", "X", None, 12.0, 2, "new"),
+             ("s7", "Y", "sell", 1.0, 2, "new"), ("s8", "X", "sell", None, 2, "new"), ("s9", "X", "sell", 50.0, None, "new")]
+    stops = spark.createDataFrame([("A1", *s) for s in stops], "account_number string, id string, symbol string, side string, "
+                                  "stop_price double, qty int, final_status string").selectExpr("*", "id order_id").withColumn(
+                                      "qty", F.col("qty").cast("decimal(28,9)"))
+    got = {(r.symbol, r.direction): tuple(r)[3:] for r in open_risk(lots_of(spark, rows), stops, stops).collect()}
+    mean = (5 * 10 + 10 * 20) / 15
+    loss = got["X", "long"][-1]
+    assert abs(loss - ((mean - 12) * 4 + (mean - 9) * 8 + (mean - 8) * 3)) < 1e-9
+    assert got == {("X", "long"): (15, mean, 15, 0, loss), ("X", "short"): (3, 10.0, 2, 1, 4.0),
+                   ("Y", "long"): (1, None, 1, 0, None), ("Z", "long"): (1, None, 0, 1, 0.0)}
+
+
 OBSERVED = "account_number string, equity double, observed_at timestamp, date date"
 
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from roundtrip.operators.accounts import daily_snapshots, new_accounts
 from roundtrip.plans.book import DEFAULT_FROM_DATE, TradeBook

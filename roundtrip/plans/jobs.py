@@ -9,7 +9,6 @@ the whole tables and returns a lazy DataFrame; defaults follow
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from roundtrip.operators import accounts as acc
 from roundtrip.operators import analytics as an

@@ -142,14 +142,19 @@ def classify_intent(fills: DataFrame) -> DataFrame:
             .where(F.col("intent_class").isNotNull()))
 
 
-def order_lifecycle(flat: DataFrame) -> DataFrame:
-    """Per account and order id: versions seen, first and last sighting, the
-    final status and the first fill time."""
+def status_rank() -> Column:
+    """Place of ``status`` among versions polled at the same instant; the smallest is taken."""
     rank = F.lit(len(STATUS_PRECEDENCE))
     for i, status in reversed(list(enumerate(STATUS_PRECEDENCE))):
         rank = F.when(F.col("status") == status, F.lit(i)).otherwise(rank)
+    return rank
+
+
+def order_lifecycle(flat: DataFrame) -> DataFrame:
+    """Per account and order id: versions seen, first and last sighting, the
+    final status and the first fill time."""
     # Latest sighting first, then the most decisive status, then the text.
-    last = F.min(F.struct(-F.unix_micros("polled_at"), rank,
+    last = F.min(F.struct(-F.unix_micros("polled_at"), status_rank(),
                           F.col("status"))).alias("_last")
     return (flat.groupBy("account_number", "order_id")
             .agg(F.count(F.lit(1)).alias("versions"),

@@ -19,8 +19,10 @@ from roundtrip.operators import lots
 from roundtrip.operators import matching as mt
 from roundtrip.operators import quality as qa
 from roundtrip.operators import reports as rp
+from roundtrip.operators import replay
 from roundtrip.operators.components import leg_components as _leg_components
 from roundtrip.operators.simulation import simulate_drawdowns as _simulate
+from roundtrip.operators.wash_sales import wash_sales as _wash_sales
 from roundtrip.plans.book import TradeBook
 from roundtrip.sources import (
     load_table, order_stream, quarantine_orders as _quarantine, read_account_feed as _read_af)
@@ -261,6 +263,16 @@ def open_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     return lots.open_risk(book.lots, book.stops, fl.order_lifecycle(book.flat))
 
 
+def wash_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    book = _book(spark, data_dir)
+    return _wash_sales(book.classified, book.lots)
+
+
+def replay_stops(spark: SparkSession, data_dir: str) -> DataFrame:
+    book = _book(spark, data_dir)
+    return replay.replay_stops(book.view, book.fills)
+
+
 def daily_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     book = _book(spark, data_dir)
     return eq.daily_exposure(book.snapshots, book.assigned, book.fills, book.from_date)

@@ -147,3 +147,22 @@ __all__ = [
     "ORDER_FEED_RAW", "ORDER_MESSAGES_RAW", "ORDER_STREAM", "QUARANTINE",
     "REJECTED_ORDERS",    "STOP_ORDERS",
 ]
+
+# What was seen of an order at one instant, and how long each state held. Stored
+# tables keep their own ``version``, so an order's states have a ``number``.
+ORDER_STATES = StructType([
+    StructField("account_number", StringType()),
+    StructField("order_id", StringType()),
+    StructField("polled_at", TimestampType()),
+    StructField("status", StringType()),
+    StructField("filled_qty", QTY_TYPE),
+])
+ORDER_HISTORY = StructType([
+    StructField("account_number", StringType()),
+    StructField("order_id", StringType()),
+    StructField("number", LongType()),
+    StructField("status", StringType()),
+    StructField("filled_qty", QTY_TYPE),
+    StructField("valid_from", TimestampType()),
+    StructField("valid_to", TimestampType()),
+])

@@ -1,9 +1,9 @@
 """Find licence notices by their rarest words and the places these stand at.
 
 A licence word's document frequency over the whole table tells how rare it
-is. In each text only the rarest words of a template are looked up; where
-several of them keep the distance they have in the template, it is aligned
-there, and counts if its mandatory phrase stands in place.
+is. The rarest licence words of a text are looked up in an index of the
+templates. A template may start only where all its indexed words agree, at the
+distances they have in it, and counts if its mandatory phrase stands there.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from roundtrip.llm.tables import texts
 # What a word is made of, in UTF-8: digits, letters and all bytes beyond ASCII.
 WORD_BYTES = bytes(b if chr(b) in "0123456789abcdefghijklmnopqrstuvwxyz" or b > 127 else 32
                    for b in bytes(range(256)).lower())
-# Rare words looked up for each template.
+# Rare words of each template's phrase that are indexed.
 ANCHORS = 3
 
 
@@ -51,17 +51,40 @@ NAMES = [
     Template("apache", "apache license"),
     Template("gpl", "general public license"),
 ]
-# Openings of common notices and the part that tells them apart.
+# Common notices, in full where they are short, and the part that tells them apart.
 NOTICES = [
-    Template("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
-             "free of charge to any person obtaining a copy"),
-    Template("apache-2.0", "Licensed under the Apache License, Version 2.0", "apache license version 2 0"),
-    Template("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted",
-             "redistribution and use in source and binary forms"),
+    Template("mit", """
+        Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
+        documentation files (the "Software"), to deal in the Software without restriction, including without limitation
+        the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and
+        to permit persons to whom the Software is furnished to do so, subject to the following conditions:
+        The above copyright notice and this permission notice shall be included in all copies or substantial portions of
+        the Software.""", "free of charge to any person obtaining a copy"),
+    Template("isc", """
+        Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
+        granted, provided that the above copyright notice and this permission notice appear in all copies.""",
+             "distribute this software for any purpose with or without fee is hereby granted"),
+    Template("bsd", """
+        Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
+        following conditions are met:""", "redistribution and use in source and binary forms"),
+    Template("apache-2.0", """
+        Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance
+        with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0""",
+             "apache license version 2 0"),
     Template("gpl-3.0", "licensed under the GNU General Public License, version 3", "general public license version 3"),
+    Template("gpl-3.0", """
+        you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the
+        Free Software Foundation, either version 3 of the License, or (at your option) any later version.""",
+             "gnu general public license as published by the free software foundation either version 3"),
     Template("gpl-2.0", "licensed under the GNU General Public License, version 2", "general public license version 2"),
+    Template("gpl-2.0", """
+        you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the
+        Free Software Foundation; either version 2 of the License, or (at your option) any later version.""",
+             "gnu general public license as published by the free software foundation either version 2"),
     Template("lgpl", "under the terms of the GNU Lesser General Public License", "lesser general public license"),
-    Template("mpl-2.0", "subject to the terms of the Mozilla Public License, v. 2.0", "mozilla public license"),
+    Template("mpl-2.0", """
+        This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not
+        distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.""", "mozilla public license"),
     Template("cc-by-nc", "Licensed under CC BY-NC 4.0", "cc by nc"),
     Template("cc-by-sa", "Licensed under CC BY-SA 4.0", "cc by sa"),
     Template("proprietary", "All rights reserved. Unauthorized copying of this file is strictly prohibited",
@@ -127,51 +150,71 @@ def _frequencies(source: DataFrame, templates: list[Template]) -> tuple[dict[byt
 
 
 class RareWordIndex:
-    """Postings of template words: in which template, and where."""
+    """Postings of the templates' rarest words: in which template, and where."""
 
     def __init__(self, names: list[Template], notices: list[Template],
                  frequency: dict[bytes, int], texts_read: int):
-        rarity = lambda word: math.log((texts_read + 1) / (frequency.get(word, 0) + 1)) + 1e-6
+        def rarity(word: bytes) -> float:
+            return math.log((texts_read + 1) / (frequency.get(word, 0) + 1)) + 1e-6
+
         self.templates = []
-        self.postings: dict[bytes, list[tuple[int, int]]] = {}
+        self.needed: list[set[bytes]] = []
+        postings: dict[bytes, list[tuple[int, int]]] = {}
         for number, template in enumerate([*names, *notices]):
             words, required = template.words, template.required
             starts = [i for i in range(len(words) - len(required) + 1)
                       if words[i:i + len(required)] == required]
             if not starts:
                 raise ValueError(f"{template.label}: its phrase isn't in its text")
-            # One anchor inside the phrase makes sure that no place is missed.
-            inside = range(starts[0], starts[0] + len(required))
-            best = max(inside, key=lambda i: rarity(words[i]))
-            others = sorted((i for i in range(len(words)) if i != best), key=lambda i: -rarity(words[i]))
-            self.templates.append((template.label, words, required, starts[0], best,
+            self.templates.append((template.label, words, required, starts[0],
                                    [rarity(word) for word in words], number < len(names)))
-            for place in [best, *others[:ANCHORS - 1]]:
-                self.postings.setdefault(words[place], []).append((number, place))
-        self.anchors = frozenset(self.postings)
+            # Words of the phrase must all be there, so that looking for several misses no place.
+            inside = range(starts[0], starts[0] + len(required))
+            places = sorted(inside, key=lambda i: (-rarity(words[i]), i))[:ANCHORS]
+            self.needed.append({words[i] for i in places})
+            for place in places:
+                postings.setdefault(words[place], []).append((number, place))
+        # Rarest first.
+        self.postings = dict(sorted(postings.items(), key=lambda item: (-rarity(item[0]), item[0])))
+        self.anchors = frozenset(postings)
+
+    def alignments(self, words: list[bytes]) -> dict[int, set[int]]:
+        """For each template, where it may start in the text: where all its indexed words agree."""
+        present = self.anchors.intersection(words)
+        # None: not looked for yet.
+        starts: dict[int, set[int] | None] = {
+            number: None for number, needed in enumerate(self.needed) if needed <= present}
+        for word, posted in self.postings.items():
+            wanted = [(number, place) for number, place in posted if number in starts]
+            found = _places(words, word) if wanted else []
+            for number, place in wanted:
+                here = {at - place for at in found}
+                starts[number] = here if starts[number] is None else starts[number] & here
+        return {number: found for number, found in starts.items() if found}
 
     def scan(self, words: list[bytes]) -> tuple:
         """The columns after ``doc_id`` for one text."""
-        votes: Counter = Counter()
-        for word in self.anchors.intersection(words):
-            at = -1
-            for _ in range(words.count(word)):
-                at = words.index(word, at + 1)
-                for number, place in self.postings[word]:
-                    # A vote for the template starting at this word of the text.
-                    votes[number, at - place] += 1 if place != self.templates[number][4] else ANCHORS
         places, name_labels, labels, score = [], set(), set(), 0.0
-        for (number, start), support in votes.items():
-            label, template, required, phrase, _, rarity, is_name = self.templates[number]
-            at = start + phrase
-            if support < ANCHORS or at < 0 or words[at:at + len(required)] != required:
-                continue
-            labels.add(label)
-            if is_name:
-                name_labels.add(label)
-                places.append(at)
-            in_place = sum(weight for i, (word, weight) in enumerate(zip(template, rarity))
-                           if 0 <= start + i < len(words) and words[start + i] == word)
-            score = max(score, min(1.0, in_place / sum(rarity)))
+        for number, starts in self.alignments(words).items():
+            label, template, required, phrase, rarity, is_name = self.templates[number]
+            for start in starts:
+                at = start + phrase
+                if at < 0 or words[at:at + len(required)] != required:
+                    continue
+                labels.add(label)
+                if is_name:
+                    name_labels.add(label)
+                    places.append(at)
+                in_place = sum(weight for i, (word, weight) in enumerate(zip(template, rarity))
+                               if 0 <= start + i < len(words) and words[start + i] == word)
+                score = max(score, min(1.0, in_place / sum(rarity)))
         return (len(words), len(places), min(places, default=None), max(places, default=None),
                 ",".join(sorted(name_labels)), ",".join(sorted(labels)), score)
+
+
+def _places(words: list[bytes], word: bytes) -> list[int]:
+    found, at = [], -1
+    for _ in range(words.count(word)):
+        at = words.index(word, at + 1)
+        found.append(at)
+    return found

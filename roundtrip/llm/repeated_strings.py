@@ -38,6 +38,7 @@ BASE = 0x9E3779B97F4A7C15
 STRETCH = 1 << 22
 POSITION = np.uint64((1 << 24) - 1)
 OUT_ROWS = 1 << 16
+OUT_BYTES = 1 << 26
 
 
 def remove_repeated_strings(docs: DataFrame, length: int = 200, id_col: str = "doc_id",
@@ -80,20 +81,27 @@ def _scan(frame: DataFrame, fields: list[T.StructField],
     """Map every row, a dict, to any number of tuples."""
     schema = T.StructType(fields)
     arrow = to_arrow_schema(schema)
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows: list[tuple] = []
-        for batch in batches:
-            for at in range(0, batch.num_rows, 1_000):
-                for row in batch.slice(at, 1_000).to_pylist():
-                    rows.extend(rows_of(row))
-                    if len(rows) >= OUT_ROWS:
-                        yield _batch(rows, arrow)
-                        rows = []
-        if rows:
-            yield _batch(rows, arrow)
-
-    return frame.mapInArrow(scan, schema)
+    return frame.mapInArrow(lambda batches: _mapped(batches, arrow, rows_of), schema)
+
+
+def _mapped(batches: Iterator[pa.RecordBatch], schema: pa.Schema, rows_of: Callable[[dict], Iterator[tuple]],
+            most_bytes: int = OUT_BYTES) -> Iterator[pa.RecordBatch]:
+    """Batches of the tuples, passed on once they have ``OUT_ROWS`` rows or ``most_bytes`` of texts."""
+    texts_at = [i for i, field in enumerate(schema) if pa.types.is_binary(field.type)]
+    rows: list[tuple] = []
+    size = 0
+    for batch in batches:
+        for at in range(0, batch.num_rows, 1_000):
+            for row in batch.slice(at, 1_000).to_pylist():
+                for new in rows_of(row):
+                    rows.append(new)
+                    for i in texts_at:
+                        size += len(new[i] or b"")
+                    if size >= most_bytes or len(rows) >= OUT_ROWS:
+                        yield _batch(rows, schema)
+                        rows, size = [], 0
+    if rows:
+        yield _batch(rows, schema)
 
 
 def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:

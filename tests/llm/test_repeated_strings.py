@@ -3,6 +3,8 @@
 import random
 from collections import Counter
 
+import pyarrow as pa
+
 from roundtrip.llm import repeated_strings
 
 LENGTH = 60
@@ -77,3 +79,12 @@ def test_stretches_of_long_texts_join_up(monkeypatch):
     expected = [(s + i, s + i + lead - i) for part in whole
                 for s, n, lead in zip(*(c.tolist() for c in part[2:])) for i in range(n)]
     assert starts == expected
+
+
+def test_long_texts_are_passed_on_in_small_batches():
+    schema = pa.schema([("id", pa.int64()), ("text", pa.binary())])
+    sizes = [10, 900, 10, 10, 5_000, 0, 300] * 20
+    given = pa.RecordBatch.from_pydict({"id": list(range(len(sizes))), "text": [b"x" * n for n in sizes]}, schema=schema)
+    got = list(repeated_strings._mapped(iter([given, given]), schema, lambda row: [(row["id"], row["text"])], most_bytes=1_000))
+    assert pa.Table.from_batches(got).equals(pa.Table.from_batches([given, given]))
+    assert all(sum(map(len, batch["text"][:-1].to_pylist())) < 1_000 for batch in got)

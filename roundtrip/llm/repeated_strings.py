@@ -37,8 +37,10 @@ BASE = 0x9E3779B97F4A7C15
 # Bytes hashed at once; texts beyond it are read in overlapping stretches.
 STRETCH = 1 << 22
 POSITION = np.uint64((1 << 24) - 1)
-OUT_ROWS = 1 << 16
-OUT_BYTES = 1 << 26
+# Rows read at once, and rows and bytes passed on at once.
+IN_ROWS = 1_000
+OUT_ROWS = 1 << 14
+OUT_BYTES = 1 << 24
 
 
 def remove_repeated_strings(docs: DataFrame, length: int = 200, id_col: str = "doc_id",
@@ -91,8 +93,8 @@ def _mapped(batches: Iterator[pa.RecordBatch], schema: pa.Schema, rows_of: Calla
     rows: list[tuple] = []
     size = 0
     for batch in batches:
-        for at in range(0, batch.num_rows, 1_000):
-            for row in batch.slice(at, 1_000).to_pylist():
+        for at in range(0, batch.num_rows, IN_ROWS):
+            for row in batch.slice(at, IN_ROWS).to_pylist():
                 for new in rows_of(row):
                     rows.append(new)
                     for i in texts_at:
@@ -144,7 +146,8 @@ def _runs(docs: DataFrame, length: int) -> DataFrame:
     arrow = to_arrow_schema(schema)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        parts = (batch.slice(at, IN_ROWS) for batch in batches for at in range(0, batch.num_rows, IN_ROWS))
+        for batch in parts:
             rows, columns = [], []
             for row, text in enumerate(batch["text"].to_pylist()):
                 for part in sampled_runs(text.encode(), length):

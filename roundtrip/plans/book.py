@@ -24,6 +24,7 @@ from roundtrip.operators.lots import matched_lots
 from roundtrip.schemas import EXECUTIONS, STOP_ORDERS
 from roundtrip.session import cut_lineage
 from roundtrip.sources import load_table, order_stream, read_account_feed
+from roundtrip.sources.files import table_path
 
 # Orders created before this UTC date are ignored unless a job says otherwise.
 DEFAULT_FROM_DATE = dt.date(2026, 2, 26)
@@ -33,22 +34,13 @@ INPUTS = ("order_feed", "order_messages", "account_feed", "accounts")
 _SHARED: dict[tuple, "TradeBook"] = {}
 
 
-def _fingerprint(spark: SparkSession, data_dir: str) -> tuple:
-    """(path, size, modification time) of every input file."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    out = []
-    for name in INPUTS:
-        path = jvm.org.apache.hadoop.fs.Path(f"{data_dir.rstrip('/')}/{name}.parquet")
-        fs = path.getFileSystem(conf)
-        if not fs.exists(path):
-            out.append((name, None))
-            continue
-        status = fs.getFileStatus(path)
-        files = fs.listStatus(path) if status.isDirectory() else [status]
-        out.append((name, tuple(sorted((f.getPath().getName(), f.getLen(),
-                                        f.getModificationTime()) for f in files))))
-    return tuple(out)
+def _input_state(spark: SparkSession, data_dir: str) -> tuple:
+    """Number and size of all input files, in subfolders too, and a checksum of
+    their names and times. Only this one row comes to the driver."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(
+        [table_path(data_dir, name) for name in INPUTS])
+    return tuple(files.agg(F.count(F.lit(1)), F.sum("length"),
+                           F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first())
 
 
 class TradeBook:
@@ -84,7 +76,7 @@ class TradeBook:
         time of every input file, so changed inputs get a new book.
         """
         key = (id(spark), data_dir.rstrip("/"), fl.as_date(from_date), polled_before,
-               _fingerprint(spark, data_dir))
+               _input_state(spark, data_dir))
         book = _SHARED.get(key)
         if book is None:
             book = cls.from_folder(spark, data_dir, from_date, polled_before)

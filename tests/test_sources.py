@@ -10,7 +10,9 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from roundtrip.sources import order_message_rejects, parse_order_messages, read_order_feed
+from conftest import sf_dir
+from roundtrip.plans import TradeBook
+from roundtrip.sources import load_table, order_message_rejects, parse_order_messages, read_order_feed
 
 GOOD = ('{"id":"o1","client_order_id":"c1","created_at":"2026-03-02T14:30:00Z",'
         '"filled_at":"2026-03-02T14:30:01.5+00:00","symbol":"AAA","side":"buy",'
@@ -87,3 +89,12 @@ def test_unreadable_legs_are_rejected(spark):
         "msg_id long, topic string, body string").withColumn("received_at", F.current_timestamp())
     assert [(r.msg_id, r.reason) for r in order_message_rejects(messages).collect()] == [(0, "bad_legs")]
     assert parse_order_messages(messages).count() == 3
+
+
+def test_new_files_in_subfolders_give_a_new_book(spark, tmp_path):
+    for name in ("order_feed", "order_messages", "account_feed", "accounts"):
+        load_table(spark, sf_dir("sf0.001"), name).write.parquet(str(tmp_path / f"{name}.parquet" / "day=1"))
+    first = TradeBook.shared(spark, str(tmp_path))
+    assert TradeBook.shared(spark, f"{tmp_path}/") is first
+    load_table(spark, sf_dir("sf0.001"), "order_feed").write.parquet(str(tmp_path / "order_feed.parquet" / "day=2"))
+    assert TradeBook.shared(spark, str(tmp_path)) is not first

@@ -16,7 +16,7 @@ from test_golden import at, order, row
 from roundtrip.plans.ingest import Feeds, Store, ingest_batch, two_loads
 from roundtrip.plans.book import TradeBook
 from roundtrip.plans.backfill import backfill_loads
-from roundtrip.plans.restate import late_accounts, recover_rejected_orders, restate_late_orders
+from roundtrip.plans.restate import late_accounts, page_drift, recover_rejected_orders, restate_late_orders
 from roundtrip.schemas import ACCOUNT_FEED_RAW, ACCOUNTS, LEG_RAW, ORDER_FEED_RAW, ORDER_MESSAGES_RAW, ORDER_STREAM
 from roundtrip.sources import quarantine_orders
 from roundtrip.sources.tables import VersionedTable
@@ -111,6 +111,16 @@ def made_up_feeds(spark, orders, messages=()) -> Feeds:
                  frame([], ACCOUNTS))
 
 
+def test_stored_trade_ids_drift_when_an_earlier_trade_arrives_late(spark, tmp_path):
+    """Made-up orders: a whole trade is polled months after the one that followed it."""
+    late = [{**feed_order(name, at(3, day, 9), intent, "1", "5"), "polled_at": at(7, 2, 9)}
+            for name, day, intent in (("a", 2, "buy_to_open"), ("b", 3, "sell_to_close"))]
+    seen = [feed_order(name, at(3, 4, 9), "buy_to_open", "1", "5", acct=acct) for name, acct in (("c", "A1"), ("d", "A2"))]
+    drift = page_drift(spark, made_up_feeds(spark, late + seen), Store(str(tmp_path / "store")))
+    assert [(r.account_number, r.execution_id, r.stored_trade_id, r.full_trade_id, r.drift) for r in drift.collect()] == [
+        ("A1", "c", 1, 2, 1)]
+
+
 def test_repaired_orders_join_their_account(spark, tmp_path):
     """Made-up orders: the first one of A1 is unreadable, so its close finds no trade until it is repaired."""
     leg = {"id": "leg", "created_at": at(3, 3, 9), "filled_at": at(3, 3, 9), "symbol": "Y", "status": "filled",

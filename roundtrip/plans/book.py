@@ -36,7 +36,7 @@ _SHARED: dict[tuple, "TradeBook"] = {}
 
 def _input_state(spark: SparkSession, data_dir: str) -> tuple:
     """Number and size of all input files, in subfolders too, and a checksum of
-    their names and times. Only this one row comes to the driver."""
+    their names and times. Spark lists the files, as for any table it reads."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(
         [table_path(data_dir, name) for name in INPUTS])
     return tuple(files.agg(F.count(F.lit(1)), F.sum("length"),

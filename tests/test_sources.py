@@ -98,3 +98,10 @@ def test_new_files_in_subfolders_give_a_new_book(spark, tmp_path):
     assert TradeBook.shared(spark, f"{tmp_path}/") is first
     load_table(spark, sf_dir("sf0.001"), "order_feed").write.parquet(str(tmp_path / "order_feed.parquet" / "day=2"))
     assert TradeBook.shared(spark, str(tmp_path)) is not first
+
+
+def test_messages_are_parsed_once(spark):
+    messages = spark.createDataFrame([(1, dt.datetime(2026, 3, 2, 15), "trade_updates", GOOD)],
+                                     "msg_id long, received_at timestamp, topic string, body string")
+    for rows in (parse_order_messages(messages), order_message_rejects(messages)):
+        assert rows._jdf.queryExecution().optimizedPlan().toString().count("parseJson") == 1

@@ -15,10 +15,11 @@ from conftest import sf_dir
 from test_golden import at, order, row
 from roundtrip.plans.ingest import Feeds, Store, ingest_batch, two_loads
 from roundtrip.plans.book import TradeBook
+from roundtrip.plans import backfill
 from roundtrip.plans.backfill import backfill_loads
 from roundtrip.plans.restate import late_accounts, page_drift, recover_rejected_orders, restate_late_orders
 from roundtrip.schemas import ACCOUNT_FEED_RAW, ACCOUNTS, LEG_RAW, ORDER_FEED_RAW, ORDER_MESSAGES_RAW, ORDER_STREAM
-from roundtrip.sources import quarantine_orders
+from roundtrip.sources import order_stream, quarantine_orders
 from roundtrip.sources.tables import VersionedTable
 from roundtrip.streaming.ingest import LiveBook, ingest_stream, start_ingestion
 from roundtrip.streaming.snapshots import stream_account_snapshots
@@ -163,6 +164,13 @@ def test_finished_loads_add_nothing_again(spark, tmp_path):
     assert store.read(spark, "executions").count() == 3
 
 
+def test_backfill_reads_each_order_row_once(spark, tmp_path, monkeypatch):
+    feeds, read = Feeds.from_folder(spark, sf_dir("sf0.001")), []
+    monkeypatch.setattr(backfill, "order_stream", lambda feed, messages: read.append(feed.count()) or order_stream(feed, messages))
+    backfill_loads(spark, feeds, Store(str(tmp_path / "store")))
+    assert sum(read) == feeds.order_feed.count()
+
+
 def _split(spark, src: str, dst: str, name: str, order: str, parts: int) -> None:
     """Land one table as several files, in ``order``, oldest file first."""
     df = spark.read.parquet(f"{src}/{name}.parquet")

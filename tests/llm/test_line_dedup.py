@@ -1,5 +1,7 @@
 """Repeated passages are cut from later places, and nothing else is."""
 
+import random
+
 from roundtrip.llm.line_dedup import remove_repeated_lines
 
 
@@ -56,3 +58,48 @@ def test_one_long_sentence_goes_whatever_stands_around_it(spark):
     got = {r.doc_id: r.text for r in remove_repeated_lines(docs).collect()}
     assert [i for i, text in got.items() if "shared" in text and i % 100] == []
     assert all(got[i] == text for i, text in rows if i % 100 == 0)
+
+
+def test_repeats_are_cut_to_where_the_texts_differ(spark):
+    # Made-up texts without any mark that ends a line or sentence.
+    rows = [(100 * i + k, f"{words(f'own{i}x{k}x', 40 + k)} {words(f'shared{i}x', 50)} {words(f'end{i}x{k}x', 40)}")
+            for i in range(40) for k in range(2)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r.text.split() for r in remove_repeated_lines(docs).collect()}
+    assert got == {i: [w for w in text.split() if i % 100 == 0 or "shared" not in w] for i, text in rows}
+
+
+def passages(text: list[str], size: int) -> set[tuple[str, ...]]:
+    return {tuple(text[i:i + size]) for i in range(len(text) - size + 1)}
+
+
+def test_agrees_with_a_search_for_every_passage(spark):
+    # Made-up words; each text copies runs of earlier ones, from and to any place.
+    draw, texts = random.Random(5), []
+    for i in range(120):
+        line = draw.choice([4, 9, 25, 1000])
+        text = [f"w{draw.randrange(10 ** 6)}" + "." * (draw.randrange(line) == 0) for _ in range(draw.randrange(300))]
+        if i % 9 == 0:
+            text = text[:25] * 4
+        for _ in range(draw.randrange(4) if texts else 0):
+            source, at = draw.choice(texts), draw.randrange(len(text) + 1)
+            start = draw.randrange(len(source) + 1)
+            text[at:at] = source[start:start + draw.randrange(10, 120)]
+        texts.append(text)
+    docs = spark.createDataFrame([(i, " ".join(text)) for i, text in enumerate(texts)], "doc_id long, text string")
+    got = {r.doc_id: r.text.split() for r in remove_repeated_lines(docs).collect()}
+    long, short, cut = set(), set(), 0
+    for i, text in enumerate(texts):
+        assert not passages(got[i], 35) & long
+        long |= passages(text, 35)
+        repeated = set()
+        for at in range(len(text) - 19):
+            passage = tuple(text[at:at + 20])
+            if passage in short:
+                repeated.update(range(at, at + 20))
+            short.add(passage)
+        # What is left holds all other words, in their order.
+        left = iter(got[i])
+        assert all(word in left for at, word in enumerate(text) if at not in repeated)
+        cut += len(text) - len(got[i])
+    assert cut > 3000

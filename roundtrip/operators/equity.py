@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from roundtrip.functions.arith import safe_div
 from roundtrip.functions.calendar import month_label, utc_date
 from roundtrip.operators.lots import contract_size
-from roundtrip.operators.matching import ACCT
+from roundtrip.operators.matching import ACCT, matching_key
 
 
 def _held_days(rows: DataFrame, keys: list[str], value: str, last_day: Column) -> DataFrame:
@@ -34,7 +34,8 @@ def daily_exposure(snapshots: DataFrame, positions: DataFrame, fills: DataFrame,
     # Fills without a time come first, and days before the first snapshot don't matter.
     day = F.greatest(F.coalesce(utc_date(F.col("filled_at")), F.lit(from_date)), F.lit(from_date)).alias("day")
     ends = snapshots.groupBy(ACCT).agg(F.max("date").alias("last_day"))
-    held = positions.groupBy(ACCT, "symbol", day).agg(F.max(F.struct("mkey", "position_after")).alias("last")).select(
+    last = F.max(F.struct(matching_key(), "position_after")).alias("last")
+    held = positions.groupBy(ACCT, "symbol", day).agg(last).select(
         ACCT, "symbol", "day", F.col("last.position_after").alias("position")).join(ends, ACCT)
     held = _held_days(held, [ACCT, "symbol"], "position", F.col("last_day")).where(F.col("position") > 0)
     priced = fills.where(F.col("filled_avg_price").isNotNull() & F.col("filled_at").isNotNull())

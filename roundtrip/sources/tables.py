@@ -117,7 +117,7 @@ class VersionedTable:
         """Make ``rows`` all that the table holds for ``keys``."""
         # Rebalancing keeps files few and splits the rows of a busy key.
         (rows.select(*self.schema.fieldNames()).withColumn("part", self._part()).hint("rebalance", "part")
-         .write.mode("overwrite").option("partitionOverwriteMode", "static")
+         .write.mode("overwrite").option("partitionOverwriteMode", "static").option("compression", "zstd")
          .partitionBy("part").parquet(f"{self.path}/rows/version={version}"))
         keys.select(self.key).distinct().write.mode("overwrite").parquet(f"{self.path}/keys/version={version}")
 

@@ -55,6 +55,12 @@ def test_floor_and_reopen(spark):
     assert [got[x].trade_id for x in "abc"] == [1, 1, 2]
 
 
+def test_matched_fills_hold_nothing_but_their_columns_and_the_trade(spark):
+    fills = classify_intent(spark.createDataFrame([fill("a", T(2, 10), "X", "buy_to_open", 10)], FILL_SCHEMA))
+    matched = mt.assign_trade_ids(fills, checkpoint=False)
+    assert set(matched.columns) == {*fills.columns, "position_after", "trade_id"}
+
+
 def test_over_close_stays_in_trade(spark):
     rows = [fill("a", T(2, 10), "X", "buy_to_open", 10),
             fill("b", T(2, 11), "X", "sell_to_close", 10),
